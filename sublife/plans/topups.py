@@ -98,7 +98,7 @@ def bundle_expiry(base: DataFrame, bundles: DataFrame, products: DataFrame, as_o
     bought = (bundles.where((F.col("service") == "Prepaid")
                             & (F.to_date("bought_at") <= date_lit(shift_day(as_of, -lag_days))))
               .join(base.select("subscriber_id"), "subscriber_id", "left_semi")
-              .join(F.broadcast(catalog), "name"))
+              .join(catalog, "name"))
     last = latest(bought, "subscriber_id", ["bought_at", "bundle_id"],
                   ["name", "bought_at", "duration_days"])
     dur = F.coalesce("duration_days", F.lit(default_duration)).cast("int")
