@@ -27,8 +27,12 @@ from .quality import latest_quality_score
 DEFAULT_PERIOD = 202401
 DEFAULT_COHORT = 202307
 DEFAULT_DEALER = "DEALER 000 TELECOM LTDA"
-MOVE_ORDER = F.when(F.col("movement") == "ACTIVACION", 0).when(F.col("movement") == "PERMANECE", 1) \
-    .when(F.col("movement") == "DESCONEXION", 2).otherwise(3)
+
+
+def move_order():
+    """Within a day: activation, then stay, then disconnection."""
+    return (F.when(F.col("movement") == "ACTIVACION", 0).when(F.col("movement") == "PERMANECE", 1)
+            .when(F.col("movement") == "DESCONEXION", 2).otherwise(3))
 
 
 def _one_row(df: DataFrame) -> DataFrame:
@@ -283,7 +287,7 @@ def status_transitions(snapshot: DataFrame, period: int, horizon: int) -> DataFr
             .select("subscriber_id", "period", "movement_day", "movement", "status", "movement_type")
             .distinct())
     w = Window.partitionBy("subscriber_id").orderBy(
-        F.desc("period"), F.desc("movement_day"), MOVE_ORDER.desc(), F.desc("status"),
+        F.desc("period"), F.desc("movement_day"), move_order().desc(), F.desc("status"),
         F.desc("movement_type"))
     top2 = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= 2)
     per = top2.groupBy("subscriber_id").agg(
