@@ -26,7 +26,8 @@ from .quality import latest_quality_score
 
 DEFAULT_PERIOD = 202401
 DEFAULT_COHORT = 202307
-DEFAULT_DEALER = "DEALER 000 TELECOM LTDA"
+DEFAULT_DEALER = "DEALER 022 COMUNICACIONES S.A.S"
+DEFAULT_PORTOUT_PERIOD = 202308
 
 
 def move_order():
@@ -354,12 +355,12 @@ def last_activity_job(spark: SparkSession, root: str, period: int = DEFAULT_COHO
     return last_activity(t.subscriber_snapshot, t.data_daily, t.voice_daily, period, months_after)
 
 
-def portout_profile_job(spark: SparkSession, root: str, period: int = DEFAULT_PERIOD) -> DataFrame:
+def portout_profile_job(spark: SparkSession, root: str, period: int = DEFAULT_PORTOUT_PERIOD) -> DataFrame:
     t = Tables(spark, root)
     return portout_profile(t.subscriber_snapshot, t.topups, t.sellers, t.quality_scores, period)
 
 
-def spend_before_exit_job(spark: SparkSession, root: str, period: int = DEFAULT_PERIOD,
+def spend_before_exit_job(spark: SparkSession, root: str, period: int = DEFAULT_PORTOUT_PERIOD,
                           churn_types: Sequence[str] = ("CHURN PORTABILIDAD",),
                           days: int = 30) -> DataFrame:
     t = Tables(spark, root)
@@ -367,7 +368,7 @@ def spend_before_exit_job(spark: SparkSession, root: str, period: int = DEFAULT_
                              period, churn_types, days)
 
 
-def bad_portout_contacts_job(spark: SparkSession, root: str, period: int = DEFAULT_PERIOD,
+def bad_portout_contacts_job(spark: SparkSession, root: str, period: int = DEFAULT_PORTOUT_PERIOD,
                              dealer: str = DEFAULT_DEALER, run_day=None,
                              out_dir: str | None = None) -> DataFrame:
     """Build the contact list and export it pipe-delimited into the run day's folder."""
@@ -418,7 +419,8 @@ def _carrier_sql(expr: str) -> str:
 
 
 _P, _C = DEFAULT_PERIOD, DEFAULT_COHORT
-_PEND, _CEND = period_end(_P).isoformat(), period_end(_C).isoformat()
+_PO = DEFAULT_PORTOUT_PERIOD
+_PEND, _CEND, _POEND = period_end(_P).isoformat(), period_end(_C).isoformat(), period_end(_PO).isoformat()
 
 DEALER_SCORECARD_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM subscriber_snapshot WHERE period = {_P} AND service = 'Prepaid'),
@@ -504,14 +506,14 @@ WITH o AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY subscriber_id ORDER BY deactivated_at NULLS LAST,
                                  activated_at, seller_key, destination_carrier) rn
-    FROM subscriber_snapshot WHERE period = {_P} AND service = 'Prepaid'
+    FROM subscriber_snapshot WHERE period = {_PO} AND service = 'Prepaid'
       AND movement_type = 'CHURN PORTABILIDAD') WHERE rn = 1),
 tu AS (SELECT DISTINCT * FROM topups),
 sp AS (SELECT o.subscriber_id, count(*) AS n, sum(t.amount) AS s FROM o JOIN tu t
          ON t.subscriber_id = o.subscriber_id AND t.topup_at <= o.deactivated_at GROUP BY 1),
 pv AS (SELECT subscriber_id, segment FROM (
     SELECT *, row_number() OVER (PARTITION BY subscriber_id ORDER BY movement_day DESC, segment DESC NULLS LAST) rn
-    FROM subscriber_snapshot WHERE period = {add_periods(_P, -1)}) WHERE rn = 1),
+    FROM subscriber_snapshot WHERE period = {add_periods(_PO, -1)}) WHERE rn = 1),
 {_QAT.format(n='o', day='deactivated_at', keys='o')}
 SELECT o.subscriber_id,
   date_diff('microsecond', o.activated_at, o.deactivated_at) / 86400000000.0 AS tenure_days,
@@ -525,7 +527,7 @@ LEFT JOIN q_o ON q_o.subscriber_id = o.subscriber_id LEFT JOIN pv ON pv.subscrib
 SPEND_BEFORE_EXIT_SQL = f"""
 WITH l AS (
   SELECT subscriber_id, deactivated_at, max({_carrier_sql('destination_carrier')}) AS destination
-  FROM subscriber_snapshot WHERE period = {_P} AND movement = 'DESCONEXION'
+  FROM subscriber_snapshot WHERE period = {_PO} AND movement = 'DESCONEXION'
     AND movement_type IN ('CHURN PORTABILIDAD') AND deactivated_at IS NOT NULL GROUP BY 1, 2),
 tu AS (SELECT DISTINCT * FROM topups),
 tp AS (SELECT l.subscriber_id, l.deactivated_at, count(*) n, sum(amount) s FROM l JOIN tu t
@@ -549,10 +551,10 @@ lq_{n} AS (
     FROM quality_scores WHERE score_date <= DATE '{day}' {extra}) WHERE rn = 1)"""
 
 BAD_PORTOUT_CONTACTS_SQL = f"""
-WITH {_LATEST_AT.format(n='m', day=_PEND, extra='')},
+WITH {_LATEST_AT.format(n='m', day=_POEND, extra='')},
 r AS (
   SELECT x.* FROM subscriber_snapshot x JOIN sellers s USING (seller_key)
-  WHERE x.period = {_P} AND x.service = 'Prepaid' AND x.movement_type = 'CHURN PORTABILIDAD'
+  WHERE x.period = {_PO} AND x.service = 'Prepaid' AND x.movement_type = 'CHURN PORTABILIDAD'
     AND upper(trim(s.dealer)) = '{DEFAULT_DEALER}'
     AND x.subscriber_id IN (SELECT subscriber_id FROM lq_m WHERE prediction = 1)),
 one AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY subscriber_id
