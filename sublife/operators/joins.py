@@ -103,14 +103,15 @@ def asof_forward(anchors: DataFrame, events: DataFrame, key: str, anchor_time: s
     from pyspark.sql import Window
 
     keys = [key]
+    carried = [time_col, *tiebreak, *payload]
     a = anchors.select(*keys, F.col(anchor_time).alias("_t"), F.lit(0).alias("_is_event"),
                        F.col(anchor_time).alias("_anchor"),
-                       *[F.lit(None).alias(p) for p in [time_col, *payload]])
+                       *[F.lit(None).cast(events.schema[c].dataType).alias(c) for c in carried])
     e = events.select(*keys, F.col(time_col).alias("_t"), F.lit(1).alias("_is_event"),
                       F.lit(None).cast(anchors.schema[anchor_time].dataType).alias("_anchor"),
-                      F.col(time_col), *[F.col(p) for p in payload])
-    both = a.unionByName(e, allowMissingColumns=True)
-    order = [F.col("_t"), F.col("_is_event")] + [F.col(c) for c in tiebreak if c in events.columns]
+                      *[F.col(c) for c in carried])
+    both = a.unionByName(e)
+    order = [F.col("_t"), F.col("_is_event"), *[F.col(c) for c in tiebreak]]
     w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
     nxt = F.first(F.when(F.col("_is_event") == 1, F.struct(time_col, *payload)), ignorenulls=True).over(w)
     out = both.withColumn("_next", nxt).where(F.col("_is_event") == 0)
