@@ -71,16 +71,28 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructTy
     return df.drop("_index") if index_column else df
 
 
-def read_extracts(spark: SparkSession, groups: Sequence[tuple[Sequence[str], str, bool]],
-                  schema: T.StructType, source_col: str = "source") -> DataFrame:
-    """Stack delimited extracts that differ in separator or index column.
+def extract_format(spark: SparkSession, path: str, columns: Sequence[str]) -> tuple[str, bool]:
+    """(separator, has_index_column) of one delimited extract, from its header line."""
+    header = spark.read.text(path).first()[0]
+    sep = ";" if header.count(";") > header.count(",") else ","
+    first = header.split(sep)[0].strip().strip('"')
+    return sep, first != columns[0]
 
-    ``groups`` lists (paths, separator, has_index_column); files of one group
-    are read together.  ``source`` is the file name without its folder.
+
+def read_extracts(spark: SparkSession, paths: Sequence[str], schema: T.StructType,
+                  source_col: str = "source") -> DataFrame:
+    """Stack delimited extracts that differ in separator or leading index column.
+
+    Each file's header decides its separator and whether it carries an
+    unnamed index column; files of the same format are read together with
+    the declared schema.  ``source`` is the file name without its folder.
     """
+    groups: dict[tuple[str, bool], list[str]] = {}
+    for p in paths:
+        groups.setdefault(extract_format(spark, p, schema.names), []).append(p)
     parts = []
-    for paths, sep, has_index in groups:
-        df = read_csv(spark, paths, schema, sep, has_index)
+    for (sep, has_index), files in sorted(groups.items()):
+        df = read_csv(spark, files, schema, sep, has_index)
         parts.append(df.withColumn(source_col,
                                    F.regexp_extract(F.col("_metadata.file_name"), r"([^/]+)$", 1)))
     out = parts[0]
