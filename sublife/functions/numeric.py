@@ -54,16 +54,16 @@ def remaining_band(pre_balance, charge) -> Column:
     """Share of an expired balance that was charged, as a band.
 
     share = charge / -pre_balance (exact decimals): exactly 1 is '100%'
-    (the balance went unused), (0.95, 1) '95-100%', (0.5, 0.95] '50-95%',
-    (0.2, 0.5] '20-50%', (0.01, 0.2] '1-20%', (0, 0.01] '0-1%', exactly 0 '0%'.
+    (the balance went unused), [0.95, 1) '95-100%', [0.5, 0.95) '50-95%',
+    [0.2, 0.5) '20-50%', [0.01, 0.2) '1-20%', (0, 0.01) '0-1%', exactly 0 '0%'.
     """
     share = F.try_divide(_c(charge), -_c(pre_balance))
     return (F.when(share.isNull(), F.lit(None).cast("string"))
             .when(share == 1, "100%")
-            .when(share > 0.95, "95-100%")
-            .when(share > 0.5, "50-95%")
-            .when(share > 0.2, "20-50%")
-            .when(share > 0.01, "1-20%")
+            .when(share >= 0.95, "95-100%")
+            .when(share >= 0.5, "50-95%")
+            .when(share >= 0.2, "20-50%")
+            .when(share >= 0.01, "1-20%")
             .when(share > 0, "0-1%")
             .when(share == 0, "0%")
             .otherwise(F.lit(None).cast("string")))
