@@ -648,3 +648,61 @@ l AS (SELECT subscriber_id, movement_type, segment FROM (
 SELECT c.prediction, coalesce(l.movement_type, 'SIN REGISTRO'), l.segment, count(*)
 FROM lq_c c LEFT JOIN l USING (subscriber_id) GROUP BY 1, 2, 3
 """
+
+
+# ---- churn geography and user types ------------------------------------------------
+
+def churn_geography(snapshot: DataFrame, data: DataFrame, customers: DataFrame, period: int,
+                    weeks: int = 8) -> DataFrame:
+    """Weekly data traffic of a month's prepaid leavers by department and town.
+
+    Traffic is the leavers' data_daily bytes over the ``weeks`` weeks before
+    the end of the month, summed per ISO week; location is the customer's
+    department and city (trimmed, upper case).
+    """
+    leavers = (snapshot.where((F.col("period") == period) & (F.col("service") == "Prepaid")
+                              & (F.col("movement") == "DESCONEXION"))
+               .groupBy("subscriber_id")
+               .agg(F.max("customer_key").alias("customer_key"),
+                    F.max((F.col("movement_type") == "CHURN PORTABILIDAD").cast("int")).alias("_port"),
+                    F.max(days_between("deactivated_at", "activated_at")).alias("_tenure")))
+    end = period_end(period)
+    lo = date_lit(dt.date.fromordinal(end.toordinal() - 7 * weeks + 1))
+    traffic = (data.where(F.col("day").between(lo, date_lit(end)))
+               .join(leavers.select("subscriber_id"), "subscriber_id", "left_semi")
+               .groupBy("subscriber_id", F.year(F.date_trunc("week", "day")).alias("year"),
+                        F.weekofyear("day").alias("week"))
+               .agg(F.sum("total_bytes").alias("_bytes")))
+    j = dimension_join(leavers, customers.select("customer_key", F.upper(F.trim("department")).alias("department"),
+                                                 F.upper(F.trim("city")).alias("town")), "customer_key", "left")
+    j = j.join(traffic, "subscriber_id", "inner")
+    return j.groupBy("year", "week", "department", "town").agg(
+        F.countDistinct("subscriber_id").alias("lines"),
+        (F.sum("_bytes") / 1048576).alias("mb"),
+        F.sum("_port").alias("port_out_lines"),
+        F.avg("_tenure").alias("mean_tenure_days"))
+
+
+def classify_users(usage: DataFrame) -> DataFrame:
+    """User type from identity class, usage and free-wallet balance (first rule wins).
+
+    FAKE: false identity and MB or outgoing minutes at most 1; NO_TRAFFIC:
+    normal identity and both at most 1; FRAUD: both above 1 and free wallet
+    above 20; otherwise NORMAL.
+    """
+    mb = F.coalesce(F.col("total_bytes"), F.lit(0)) / 1048576
+    mins = F.coalesce(F.col("minutes_out"), F.lit(0.0))
+    wallet = F.coalesce(F.col("free_wallet"), F.lit(0.0))
+    false_id = F.col("id_class") == "FALSA"
+    kind = (F.when(false_id & ((mb <= 1) | (mins <= 1)), "FAKE")
+            .when(~false_id & (mb <= 1) & (mins <= 1), "NO_TRAFFIC")
+            .when((mb > 1) & (mins > 1) & (wallet > 20), "FRAUD")
+            .otherwise("NORMAL"))
+    return usage.select("subscriber_id", "id_class", mb.alias("mb"), mins.alias("minutes_out"),
+                        wallet.alias("free_wallet"), kind.alias("user_type"))
+
+
+def churn_geography_job(spark: SparkSession, root: str, period: int = DEFAULT_PORTOUT_PERIOD,
+                        weeks: int = 8) -> DataFrame:
+    t = Tables(spark, root)
+    return churn_geography(t.subscriber_snapshot, t.data_daily, t.customers, period, weeks)
