@@ -706,3 +706,46 @@ def churn_geography_job(spark: SparkSession, root: str, period: int = DEFAULT_PO
                         weeks: int = 8) -> DataFrame:
     t = Tables(spark, root)
     return churn_geography(t.subscriber_snapshot, t.data_daily, t.customers, period, weeks)
+
+
+def movement_breakdown(snapshot: DataFrame, sellers: DataFrame, period: int, dimension: str = "channel",
+                       service: str = "Prepaid") -> DataFrame:
+    """Lines per (movement_type, value of a dimension) in a month, with shares within the type.
+
+    ``dimension`` is one of channel, region (of the seller), origin or
+    destination (standard carrier names), activation_day or deactivation_day.
+    """
+    rows = snapshot.where((F.col("period") == period) & (F.col("service") == service))
+    if dimension in ("channel", "region"):
+        rows = dimension_join(rows, sellers.select("seller_key", dimension), "seller_key", "left")
+        value = F.col(dimension)
+    elif dimension == "origin":
+        value = standard_carrier("origin_carrier")
+    elif dimension == "destination":
+        value = standard_carrier("destination_carrier")
+    elif dimension == "activation_day":
+        value = F.to_date("activated_at").cast("string")
+    elif dimension == "deactivation_day":
+        value = F.to_date("deactivated_at").cast("string")
+    else:
+        raise ValueError(f"unknown dimension {dimension}")
+    per = (rows.select("subscriber_id", "movement_type", value.alias("value")).distinct()
+           .groupBy("movement_type", "value").agg(F.countDistinct("subscriber_id").alias("lines")))
+    total = F.sum("lines").over(Window.partitionBy("movement_type"))
+    return per.select("movement_type", F.lit(dimension).alias("dimension"), "value", "lines",
+                      safe_pct(F.col("lines"), total).alias("share"))
+
+
+def movement_breakdown_job(spark: SparkSession, root: str, period: int = DEFAULT_PERIOD,
+                           dimension: str = "channel", service: str = "Prepaid") -> DataFrame:
+    t = Tables(spark, root)
+    return movement_breakdown(t.subscriber_snapshot, t.sellers, period, dimension, service)
+
+
+MOVEMENT_BREAKDOWN_SQL = f"""
+WITH r AS (SELECT DISTINCT x.subscriber_id, x.movement_type, s.channel AS value
+           FROM subscriber_snapshot x LEFT JOIN sellers s ON s.seller_key = x.seller_key
+           WHERE x.period = {DEFAULT_PERIOD} AND x.service = 'Prepaid'),
+g AS (SELECT movement_type, value, count(DISTINCT subscriber_id) AS lines FROM r GROUP BY 1, 2)
+SELECT movement_type, 'channel', value, lines, 100.0 * lines / sum(lines) OVER (PARTITION BY movement_type) FROM g
+"""

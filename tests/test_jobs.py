@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, sf_root
+from helpers import duck, sf_root
 from fixtures import make
 from sublife.ml.encoding import fit_target_encoding
 from sublife.ml.models import score, train_forest
