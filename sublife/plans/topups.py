@@ -14,12 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import (add_periods, date_lit, days_between, period_of, shift_day,
-                                  ts_lit)
+from ..functions.calendar import (add_periods, date_lit, days_between, month_key, period_of,
+                                  shift_day, ts_lit)
 from ..functions.numeric import BYTES_PER_MB
 from ..operators.windows import latest
 from ..sources.tables import Tables
-from .quality import DEFAULT_AS_OF, eligible_prepaid_base
+from .quality import ACTIVE_MOVES, DEFAULT_AS_OF, eligible_prepaid_base
 
 CYCLE_DAYS = 5
 
@@ -153,13 +153,95 @@ def topup_features_for_day(t: Tables, as_of, labelled: bool) -> DataFrame:
     return out.select("subscriber_id", "score_date", *FEATURES, "label")
 
 
-def topup_feature_table(t: Tables, as_of_dates: Sequence, labelled: bool = True) -> DataFrame:
-    """Per-date feature sets stacked into one table (a line may appear per date)."""
-    parts = [topup_features_for_day(t, d, labelled) for d in as_of_dates]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def _tag_dates(df: DataFrame, dates: Sequence, day: F.Column, lo: int | None, hi: int | None) -> DataFrame:
+    """Each row once per as-of date D with ``day`` in [D + lo, D + hi] (None: unbounded).
+
+    The dates are a literal array (a parameter list), so tagging is a narrow
+    explode, not a join; a row matches at most the dates whose window holds it.
+    """
+    arr = F.array(*[date_lit(d) for d in dates])
+
+    def hit(d):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (day >= F.date_add(d, lo))
+        if hi is not None:
+            cond = cond & (day <= F.date_add(d, hi))
+        return cond
+    return df.withColumn("score_date", F.explode(F.filter(arr, hit)))
+
+
+def _period_bounds(dates: Sequence, lo: int, hi: int):
+    first, last = min(dates), max(dates)
+    return period_of(shift_day(first, lo)), add_periods(period_of(shift_day(last, hi)), 1)
+
+
+def topup_feature_table(t: Tables, as_of_dates: Sequence, labelled: bool = True,
+                        max_cycles: int = 6, length: int = CYCLE_DAYS) -> DataFrame:
+    """Feature sets of several scoring dates in one pass, the date being a column.
+
+    Every event is tagged with the dates whose window holds it and each block
+    aggregates per (subscriber_id, score_date); the result equals the union of
+    ``topup_features_for_day`` over the dates.
+    """
+    dates = sorted({d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)) for d in as_of_dates})
+    keys = ["subscriber_id", "score_date"]
+    periods = sorted({period_of(d) for d in dates})
+    snap = t.subscriber_snapshot.where(F.col("period").isin(periods) & (F.col("service") == "Prepaid")
+                                       & F.col("movement").isin(ACTIVE_MOVES) & (F.col("status") == "Active"))
+    base = (snap.withColumn("score_date", F.explode(F.filter(
+                F.array(*[date_lit(d) for d in dates]), lambda d: month_key(d) == F.col("period"))))
+            .groupBy(*keys).agg(F.max((F.col("movement") == "ACTIVACION").cast("int")).alias("is_new")))
+    scores = _tag_dates(t.quality_scores.where(F.col("score_date") <= date_lit(max(dates))).withColumnRenamed(
+        "score_date", "_scored"), dates, F.col("_scored"), None, 0)
+    good = (latest(scores, keys, ["_scored", "prediction"], ["prediction"])
+            .where(F.col("prediction") == 0).select(*keys))
+    span = length * (max_cycles + 1)
+    p_lo, p_hi = _period_bounds(dates, -span, 0)
+    tp = t.topups.where(F.col("period").between(p_lo, p_hi))
+    recent = _tag_dates(tp, dates, F.to_date("topup_at"), None, None).where(
+        F.to_date("topup_at").between(F.date_sub("score_date", span), F.col("score_date")))
+    last = latest(recent, keys, ["topup_at", "topup_id"], ["topup_at", "amount"])
+    n = F.datediff("score_date", F.to_date("topup_at"))
+    cycle = (last.join(base, keys).join(good, keys, "left_semi")
+             .where((n % length == 0) & (n >= length) & (n <= span))
+             .select(*keys, F.col("amount").alias("last_amount"), (n / length - 1).cast("int").alias("cycle"),
+                     F.col("is_new").cast("int").alias("is_new")))
+    ids = cycle.select(*keys)
+    v = (_tag_dates(t.voice_daily.where((F.col("service") == "Prepaid") & (F.col("direction") == "SALIENTE")),
+                    dates, F.col("day"), -5, -1)
+         .join(ids, keys, "left_semi").groupBy(*keys)
+         .agg(F.sum("calls").alias("calls"), F.sum("duration").alias("call_duration"),
+              F.countDistinct("day").alias("call_days")))
+    d = (_tag_dates(t.data_daily.where(F.col("service") == "Prepaid"), dates, F.col("day"), -5, -1)
+         .join(ids, keys, "left_semi").groupBy(*keys)
+         .agg(F.round(F.sum("total_bytes").cast("decimal(38,0)") / BYTES_PER_MB, 0).cast("long").alias("mb"),
+              F.countDistinct("day").alias("data_days")))
+    catalog = (t.products.where(F.col("kind") == "BUNDLE")
+               .groupBy("name").agg(F.max("duration_days").alias("duration_days")))
+    bought = _tag_dates(t.bundles.where(F.col("service") == "Prepaid").join(catalog, "name"),
+                        dates, F.to_date("bought_at"), None, None).where(
+        F.to_date("bought_at") <= F.date_sub("score_date", 5)).join(ids, keys, "left_semi")
+    lastb = latest(bought, keys, ["bought_at", "bundle_id"], ["bought_at", "duration_days"])
+    exp = F.timestamp_add("DAY", F.coalesce("duration_days", F.lit(3)), F.col("bought_at"))
+    expiry = lastb.select(*keys, F.round(days_between(F.col("score_date").cast("timestamp_ntz"), exp), 0)
+                          .cast("int").alias("days_expired"))
+    out = (cycle.join(v, keys, "left").join(d, keys, "left").join(expiry, keys, "left")
+           .select(*keys, "last_amount", "is_new", "cycle",
+                   F.coalesce("calls", F.lit(0)).cast("long").alias("calls"),
+                   F.coalesce("call_duration", F.lit(0.0)).alias("call_duration"),
+                   F.coalesce("call_days", F.lit(0)).cast("long").alias("call_days"),
+                   F.coalesce("mb", F.lit(0)).cast("long").alias("mb"),
+                   F.coalesce("data_days", F.lit(0)).cast("long").alias("data_days"),
+                   F.coalesce("days_expired", F.lit(0)).cast("int").alias("days_expired")))
+    if labelled:
+        l_lo, l_hi = _period_bounds(dates, 1, 5)
+        hits = (_tag_dates(t.topups.where(F.col("period").between(l_lo, l_hi)), dates, F.to_date("topup_at"), 1, 5)
+                .select(*keys).distinct().withColumn("label", F.lit(1)))
+        out = out.join(hits, keys, "left").withColumn("label", F.coalesce("label", F.lit(0)).cast("int"))
+    else:
+        out = out.withColumn("label", F.lit(None).cast("int"))
+    return out.select(*keys, *FEATURES, "label")
 
 
 # ---- jobs over a table root ------------------------------------------------

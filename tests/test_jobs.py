@@ -211,3 +211,14 @@ def test_prepaid_churn_table_grain(spark):
     assert table.count() == table.select("subscriber_id").distinct().count()
     assert len(churn_tables.PREPAID_FEATURES) == 25
     assert table.where(F.greatest(*[F.col(c).isNull().cast("int") for c in churn_tables.PREPAID_FEATURES]) == 1).count() == 0
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.001"])
+def test_stacked_features_equal_per_day_union(spark, sf):
+    t = Tables(spark, sf_root(sf))
+    dates = [dt.date(2023, 12, 31), dt.date(2024, 1, 5), dt.date(2024, 1, 20), dt.date(2024, 3, 1)]
+    stacked = sorted(map(tuple, topups.topup_feature_table(t, dates, True).collect()))
+    per_day = []
+    for d in dates:
+        per_day += [tuple(r) for r in topups.topup_features_for_day(t, d, True).collect()]
+    assert stacked == sorted(per_day)
