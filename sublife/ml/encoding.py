@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -22,12 +22,13 @@ def fit_target_encoding(df: DataFrame, cols: Sequence[str], target: str,
                         .alias("_cv")).select("_train", "_y", "_cv.*")
     is_train = F.col("_train") == 1
     per = stacked.groupBy("column_name", "value").agg(
-        F.count_if(is_train).alias("train_rows"), F.avg(F.when(is_train, F.col("_y"))).alias("_mean"))
-    overall = (df.where(F.col(train_col) == 1).agg(F.avg(F.col(target).cast("double")).alias("_all"))
-               .withColumn("_k", F.lit(0)))
-    return (per.withColumn("_k", F.lit(0)).join(F.broadcast(overall), "_k")
-            .select("column_name", "value", "train_rows",
-                    F.coalesce("_mean", "_all").alias("encoding")))
+        F.count_if(is_train).alias("train_rows"), F.avg(F.when(is_train, F.col("_y"))).alias("_mean"),
+        F.sum(F.when(is_train, F.col("_y"))).alias("_sum"))
+    # Every column splits the training rows into its values, so the overall
+    # training mean is a window over that column's (small) value table.
+    col = Window.partitionBy("column_name")
+    overall = F.sum("_sum").over(col) / F.sum("train_rows").over(col)
+    return per.select("column_name", "value", "train_rows", F.coalesce("_mean", overall).alias("encoding"))
 
 
 def apply_target_encoding(df: DataFrame, encoding: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -36,10 +36,6 @@ def move_order():
             .when(F.col("movement") == "DESCONEXION", 2).otherwise(3))
 
 
-def _one_row(df: DataFrame) -> DataFrame:
-    return df.withColumn("_k", F.lit(0))
-
-
 def unique_topups(topups: DataFrame) -> DataFrame:
     """Top-ups with double loads removed (rows equal in topup_id are copies)."""
     return topups.dropDuplicates(["topup_id"])
@@ -95,8 +91,9 @@ def dealer_history(snapshot: DataFrame, sellers: DataFrame, period: int,
         F.count_if(now & churn).alias("_churn_now"), F.count_if(now & port).alias("_port_now"),
         F.count_if(now & gross).alias("_gross_now"))
     kinds = ["_rows_now", "_stays_now", "_churn_now", "_port_now", "_gross_now"]
-    totals = _one_row(per.agg(*[F.sum(k).alias(k + "_all") for k in kinds]))
-    j = _one_row(per).join(F.broadcast(totals), "_k")
+    # One row per dealer here: the all-dealer totals are a window over that small table.
+    everyone = Window.partitionBy()
+    j = per.select("*", *[F.sum(k).over(everyone).alias(k + "_all") for k in kinds])
     return j.select(
         "dealer", "gross", "churn", safe_pct("churn", "gross").alias("churn_over_gross"),
         safe_pct("_port_life", "gross").alias("port_out_over_gross"),

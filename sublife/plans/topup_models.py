@@ -13,7 +13,7 @@ import datetime as dt
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import date_lit, period_of, shift_day, ts_lit
@@ -61,7 +61,7 @@ def ensure_topup_model(t: Tables, version: str, train_dates: Sequence = TRAIN_DA
                        models_dir: str | None = None) -> str:
     """Path of the saved model ``version``, training it first if it was never saved."""
     path = model_path(t.spark, FAMILY, version, models_dir)
-    if not os.path.exists(os.path.join(path, "metadata")) and not _exists(t.spark, path):
+    if not _exists(t.spark, path):
         path, _ = train_topup_model(t, train_dates, version, models_dir=models_dir)
     return path
 
@@ -223,9 +223,8 @@ def error_profile(bt: DataFrame, scores: DataFrame, nxt: DataFrame, cycles: Data
         F.avg("days_to_next").alias("mean_days_to_next"), F.avg("returned").alias("returned_share"),
         F.count_if(F.col("bundles_n") > 0).alias("bundle_buyers"),
         F.avg(F.col("bundles_value").cast("double")).alias("mean_bundles_value"))
-    total = per.agg(F.sum("rows").alias("_all")).withColumn("_k", F.lit(0))
-    return (per.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k")
-            .select("cell", "rows", (F.col("rows") / F.col("_all")).alias("share"), "mean_probability",
+    total = F.sum("rows").over(Window.partitionBy())
+    return (per.select("cell", "rows", (F.col("rows") / total).alias("share"), "mean_probability",
                     "mean_last_amount", "mean_days_to_next", "returned_share", "bundle_buyers",
                     "mean_bundles_value"))
 
