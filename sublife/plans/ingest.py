@@ -140,7 +140,7 @@ def line_sample_job(spark: SparkSession, root: str, period: int = 202401, n: int
     return line_sample(Tables(spark, root).subscriber_snapshot, period, n, seed)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- DuckDB check SQL ---------------------------------------------------------
 
 TOPUPS_INGEST_SQL = """
 SELECT DISTINCT *, CASE WHEN period <> year(topup_at) * 100 + month(topup_at) THEN 1 ELSE 0 END AS is_late

@@ -181,7 +181,7 @@ def migration_uplift_job(spark: SparkSession, root: str, period: int = 202303) -
     return migration_uplift(prof, t.products)
 
 
-# ---- reference SQL (DuckDB) ---------------------------------------------------------
+# ---- DuckDB check SQL ---------------------------------------------------------
 
 def _mig_sql(first: int, last: int) -> str:
     return f"""mig AS (SELECT subscriber_id, activated_at, max(plan_key) AS plan_key FROM subscriber_snapshot

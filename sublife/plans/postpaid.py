@@ -314,7 +314,7 @@ def at_risk_followup_job(spark: SparkSession, root: str, since_period: int = 202
     return at_risk_followup(t.ports.select("msisdn"), t.subscriber_snapshot, since_period)
 
 
-# ---- reference SQL (DuckDB) for the defaults above --------------------------------
+# ---- DuckDB check SQL for the defaults above --------------------------------
 
 def _std(expr: str) -> str:
     from .porting import standard_carrier_sql

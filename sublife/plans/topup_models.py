@@ -20,7 +20,7 @@ from ..functions.calendar import date_lit, period_of, shift_day, ts_lit
 from ..ml.models import (confusion_cell, confusion_counts, feature_importance, load_model,
                          model_path, save_model, score, train_forest)
 from ..ml.sampling import holdout_split, oversample_minority
-from ..operators.joins import asof_forward, day_bucket_join
+from ..operators.joins import day_bucket_join
 from ..operators.windows import latest
 from ..session import table_path
 from ..sources.sinks import append_table, overwrite_partitions
@@ -192,15 +192,28 @@ def backtest(scores: DataFrame, topups: DataFrame, bundles: DataFrame, horizon:
         "bundles_value", "cell", "amount_band")
 
 
-def next_topup_after_score(scores: DataFrame, topups: DataFrame) -> DataFrame:
-    """Next top-up from score_date + 1 day 00:00 for every (line, score_date)."""
-    anchors = (scores.select("subscriber_id", "score_date").distinct()
-               .withColumn("_from", F.timestamp_add("DAY", F.lit(1), F.col("score_date").cast("timestamp_ntz"))))
-    events = unique_topups(topups).join(anchors.select("subscriber_id").distinct(), "subscriber_id", "left_semi")
-    nxt = asof_forward(anchors.select("subscriber_id", "_from"), events, "subscriber_id", "_from",
-                       "topup_at", ["topup_id"], ["amount"])
-    j = anchors.join(nxt, ["subscriber_id", "_from"], "left")
+def next_topup_after_score(scores: DataFrame, topups: DataFrame, days: Sequence) -> DataFrame:
+    """Next top-up from score_date + 1 day 00:00 for every (line, score_date).
+
+    ``days`` are the scoring dates present (a parameter list).  Each top-up
+    is tagged with the dates it follows and reduced with a combinable
+    ``min`` per (line, date), so a line with a long or hot history is never
+    gathered in one task.
+    """
     from ..functions.calendar import days_between
+
+    days = sorted(_as_date(d) for d in days)
+    keys = scores.select("subscriber_id", "score_date").distinct()
+    start = ts_lit(shift_day(days[0], 1))
+    arr = F.array(*[date_lit(d) for d in days])
+    tagged = (unique_topups(topups).where((F.col("topup_at") >= start)
+                                          & (F.col("period") >= period_of(shift_day(days[0], 1))))
+              .join(keys.select("subscriber_id").distinct(), "subscriber_id", "left_semi")
+              .withColumn("score_date", F.explode(F.filter(
+                  arr, lambda d: F.col("topup_at") >= F.date_add(d, 1).cast("timestamp_ntz")))))
+    nxt = latest(tagged, ["subscriber_id", "score_date"], ["topup_at", "topup_id"], ["topup_at", "amount"],
+                 earliest=True)
+    j = keys.join(nxt, ["subscriber_id", "score_date"], "left")
     return j.select("subscriber_id", "score_date", F.col("topup_at").alias("next_topup_at"),
                     F.col("amount").alias("next_amount"),
                     F.floor(days_between("topup_at", F.col("score_date").cast("timestamp_ntz")))
@@ -259,6 +272,11 @@ def topup_validation_by_date_job(spark: SparkSession, root: str, dates: Sequence
     return validate_by_date(Tables(spark, root), dates, versions, models_dir)
 
 
+def _backfill_days() -> list:
+    first, last = BACKFILL_RANGE
+    return [shift_day(first, i) for i in range((last - first).days + 1)]
+
+
 def _backfilled_scores(t: Tables, out_dir, models_dir) -> DataFrame:
     return scoring_backfill(t, BACKFILL_RANGE[0], BACKFILL_RANGE[1], DEFAULT_VERSION, out_dir, models_dir)
 
@@ -275,7 +293,8 @@ def topup_error_profile_job(spark: SparkSession, root: str, cycle0_only: bool =
     t = Tables(spark, root)
     scores = _backfilled_scores(t, out_dir, models_dir)
     bt = backtest(scores, t.topups, t.bundles)
-    return error_profile(bt, scores, next_topup_after_score(scores, t.topups), cycle0_only=cycle0_only)
+    days = _backfill_days()
+    return error_profile(bt, scores, next_topup_after_score(scores, t.topups, days), cycle0_only=cycle0_only)
 
 
 def feature_importance_ranking_job(spark: SparkSession, root: str, model_version: str = DEFAULT_VERSION,

@@ -292,7 +292,7 @@ def topup_feature_table_job(spark: SparkSession, root: str,
     return overwrite_partitions(feats, path, ["score_date"], F.col("score_date").isin(days))
 
 
-# ---- reference SQL (DuckDB) for the defaults above ---------------------------
+# ---- DuckDB check SQL for the defaults above ---------------------------
 
 _ELIGIBLE_CTE = """
 base AS (

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: laws, round trips, reruns, restarts and brute-force checks."""
+"""Jobs without check SQL: laws, round trips, reruns, restarts and brute-force checks."""
 
 from __future__ import annotations
 
