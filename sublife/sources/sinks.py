@@ -18,12 +18,15 @@ from .tables import check_schema
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str],
                          written: Column | None = None, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` partitioned by ``partition_cols``, replacing only the slices present.
+    """Write ``df`` partitioned by ``partition_cols``.
 
-    Returns the written table read back (restricted to ``written`` when
-    given), with ``df``'s schema and column order.
+    With ``written`` (the slices this run produces) only the partitions
+    present in ``df`` are replaced (dynamic partition overwrite) and the
+    result is read back restricted to them; without it the whole table is
+    replaced.  The read-back has ``df``'s schema and column order.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    mode = "dynamic" if written is not None else "static"
+    (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(*partition_cols).format(fmt).save(path))
     back = df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
     return back.where(written) if written is not None else back

@@ -1,4 +1,7 @@
-"""Business rules of the top-up, porting and postpaid blocks on hand-made rows."""
+"""Business rules of the top-up, porting and postpaid blocks on hand-made rows.
+
+All lines, numbers, dealers and amounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 
