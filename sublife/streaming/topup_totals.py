@@ -60,7 +60,7 @@ def _upsert(path: str):
             merged = kept.unionByName(changed).checkpoint(eager=True)
         else:
             merged = changed
-        overwrite_partitions(merged, path, ["day"])
+        overwrite_partitions(merged, path, ["day"], F.col("day").isin(days))
         changed.unpersist()
     return run
 
