@@ -37,7 +37,7 @@ PREPAID_FEATURES = [
     "all_topups", "all_topup_sum", "all_topup_mean", "m1_topups", "m1_topup_sum", "m3_topups",
     "m3_topup_sum", "all_bundles", "m3_bundles", "m3_bundle_sum",
     "complaints", "mb", "data_days", "out_calls", "out_failed"]
-COMPARISON_PERIODS = (202305, 202306, 202307, 202308)
+COMPARISON_PERIODS = (202307, 202308)
 
 
 # ---- target encoding --------------------------------------------------------------
