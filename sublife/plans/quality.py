@@ -28,9 +28,14 @@ def latest_quality_score(quality: DataFrame, as_of) -> DataFrame:
 
 
 def latest_prediction(quality: DataFrame, as_of, name: str = "prediction") -> DataFrame:
-    """(subscriber_id, prediction) of the newest score on or before ``as_of``."""
-    return latest_quality_score(quality, as_of).select(
-        "subscriber_id", F.col("prediction").alias(name))
+    """(subscriber_id, prediction) of the newest score on or before ``as_of``.
+
+    Same tie order as ``latest_quality_score``, carrying only the prediction
+    so the scan reads just the ordering columns.
+    """
+    q = quality.where(F.col("score_date") <= date_lit(as_of))
+    return latest(q, "subscriber_id", ["score_date", "prediction", "probability", "seller_key"],
+                  ["prediction"]).withColumnRenamed("prediction", name)
 
 
 def eligible_prepaid_base(snapshot: DataFrame, quality: DataFrame, as_of) -> DataFrame:
