@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.calendar import (add_periods, days_between, month_key, period_end, period_start,
-                                  shift_day, shift_period_col, ts_lit)
+                                  shift_day, shift_days, shift_period_col, ts_lit)
 from ..functions.numeric import band
 from ..operators.joins import dimension_join
 from ..operators.windows import latest
@@ -260,3 +260,59 @@ ids AS (SELECT DISTINCT subscriber_id FROM mig),
 s AS (SELECT subscriber_id, -sum(payment) AS p, count(*) AS n FROM invoices WHERE balance = 0
       AND paid_at < TIMESTAMP '{_CUT} 00:00:00' GROUP BY 1)
 SELECT i.subscriber_id, coalesce(s.p, 0), coalesce(s.n, 0), s.p / s.n FROM ids i LEFT JOIN s USING (subscriber_id)"""
+
+
+# ---- campaign attribution ----------------------------------------------------------
+
+TOPUP_BAND_EDGES = [0, 1000, 3000, 5000, 7000, 11000, 21000]
+TOPUP_BAND_LABELS = ["0-1000", "1000-3000", "3000-5000", "5000-7000", "7000-11000", "11000-21000", ">=21000"]
+
+
+def campaign_attribution(snapshot: DataFrame, leads: DataFrame, contacts: DataFrame, topups: DataFrame,
+                         sellers: DataFrame, period: int, days: int = 30) -> DataFrame:
+    """Whether each migration of ``period`` was assisted by a lead list or an answered call.
+
+    leads: (msisdn, period, category); contacts: (msisdn, day, campaign,
+    answered).  A migration is lead-assisted when its number is on a
+    MIGRACION list of the month or the month before, and call-assisted when
+    an answered contact falls in the ``days`` before activation.  Also: last
+    answered campaign, answered calls, band of round(top-ups over the last
+    three months / 3), the migration's sales channel and the prepaid segment
+    of the month before.
+    """
+    from ..functions.text import clean_msisdn
+
+    mig = migrants(snapshot, period, period).select("subscriber_id", "activated_at")
+    rows = (snapshot.where((F.col("period") == period) & (F.col("service") == "Postpaid")
+                           & (F.col("movement_type") == "GROSS MIGRACION"))
+            .select("subscriber_id", "activated_at", clean_msisdn("msisdn").alias("msisdn"), "seller_key"))
+    keys = ["subscriber_id", "activated_at"]
+    info = latest(rows, keys, ["msisdn", "seller_key"], ["msisdn", "seller_key"])
+    base = mig.join(info, keys, "left")
+    listed = (leads.where(F.col("period").isin(period, add_periods(period, -1)) & (F.col("category") == "MIGRACION"))
+              .select(clean_msisdn("msisdn").alias("msisdn")).distinct().withColumn("_lead", F.lit(1)))
+    answered = (contacts.where(F.col("answered") == 1)
+                .select(clean_msisdn("msisdn").alias("msisdn"), "day", "campaign")
+                .join(base.select("msisdn", "activated_at", "subscriber_id"), "msisdn")
+                .where((F.col("day") <= F.to_date("activated_at"))
+                       & (F.col("day") >= F.to_date(shift_days("activated_at", -days)))))
+    calls = (answered.groupBy(*keys)
+             .agg(F.count(F.lit(1)).alias("answered_calls"),
+                  F.max(F.struct("day", "campaign"))["campaign"].alias("last_campaign")))
+    lo, hi = ts_lit(period_start(add_periods(period, -2))), ts_lit(shift_day(period_end(period), 1))
+    spend = (unique_topups(topups).where((F.col("topup_at") >= lo) & (F.col("topup_at") < hi))
+             .join(mig.select("subscriber_id").distinct(), "subscriber_id", "left_semi")
+             .groupBy("subscriber_id").agg(F.sum("amount").alias("_spent")))
+    seg = latest(snapshot.where((F.col("period") == add_periods(period, -1)) & (F.col("service") == "Prepaid")),
+                 "subscriber_id", ["movement_day", "segment"], ["segment"])
+    j = (base.join(listed, "msisdn", "left").join(calls, keys, "left").join(spend, "subscriber_id", "left")
+         .join(seg, "subscriber_id", "left"))
+    j = dimension_join(j, sellers.select("seller_key", "channel"), "seller_key", "left")
+    lead, call = F.col("_lead").isNotNull(), F.coalesce("answered_calls", F.lit(0)) > 0
+    mean3 = F.round(F.coalesce("_spent", F.lit(0)) / 3, 0)
+    return j.select(
+        *keys, "msisdn", (lead | call).cast("int").alias("assisted"),
+        F.when(lead & call, "LEAD Y LLAMADA").when(lead, "LEAD").when(call, "LLAMADA").otherwise("NO ASISTIDA")
+        .alias("assisted_by"),
+        "last_campaign", F.coalesce("answered_calls", F.lit(0)).cast("long").alias("answered_calls"),
+        band(mean3, TOPUP_BAND_EDGES, TOPUP_BAND_LABELS, "left").alias("topup_band"), "channel", "segment")
