@@ -40,11 +40,8 @@ def build_session(master: str | None = None, app: str = "sublife",
 
 
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root folder for tables the jobs write (the session's warehouse)."""
-    path = spark.conf.get("spark.sql.warehouse.dir")
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    return path.rstrip("/")
+    """Root folder for tables the jobs write (the session's warehouse), as Spark names it."""
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> str:
@@ -55,12 +52,12 @@ def table_path(spark: SparkSession, name: str, out_dir: str | None = None) -> st
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the session does not name one, a folder inside the warehouse is used
-    so lineage can still be cut on shared storage.
+    Only a session that names none gets a folder inside its warehouse.
     """
     sc = spark.sparkContext
-    path = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = os.path.join(warehouse_dir(spark), "_checkpoints")
-    sc.setCheckpointDir(path)
-    return path
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return path.rstrip("/")
