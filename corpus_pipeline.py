@@ -16,7 +16,7 @@ from sublife.llm.language_id import language, learn
 from sublife.llm.packing import packed
 from sublife.llm.personal_data import masked
 from sublife.llm.set_join import similar_documents
-from sublife.llm.storage import stored
+from sublife.llm.storage import sent_if_small, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +48,7 @@ def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    # The stored list has a known size, so Spark sends it to the documents if it is small.
-    return docs.join(stored(ids, "removed"), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(sent_if_small(stored(ids, "removed")), "doc_id", "left_anti").select(*docs.columns)
 
 
 STAGES = [

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sublife.llm.components import connected_components
-from sublife.llm.storage import stored
+from sublife.llm.storage import sent_if_small, stored, texts
 from sublife.llm.words import hash_words, mix, shingles
 
 BLOCK_CLASSES = 1024
@@ -40,11 +40,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     n-grams and link with nothing; a text of fewer than ``n`` words has its whole
     word sequence as its only n-gram.  Other columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = texts(docs)
     heads = stored(docs.mapInArrow(_heads(n, percent), "doc_id long, n long, class long, head array<long>"), "heads")
     classes = heads.where("n > 0").groupBy("class", "n").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
     suspects = stored(_suspects(heads, classes, percent), "suspects")
-    sets = stored(docs.join(suspects, docs.doc_id == suspects.first_id, "left_semi")
+    sets = stored(docs.join(sent_if_small(suspects), docs.doc_id == suspects.first_id, "left_semi")
                   .mapInArrow(_sets(n), "doc_id long, n long, grams array<long>"), "sets")
     groups = connected_components(_candidates(sets, percent))
     merged = connected_components(_links(sets, groups, percent))
