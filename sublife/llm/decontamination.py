@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sublife.llm.storage import texts
 from sublife.llm.words import hash_words, mix
 
 REPEATS = 2
@@ -23,7 +24,6 @@ STEPS = 12
 SAMPLED = 5
 LEAST_WORDS = 5
 BLOCK_CHARACTERS = 16 << 20
-BLOCK_WORDS = 1 << 20
 RESULT = "doc_id long, item_id long, distance long, item_words long, start_word long"
 PAD = np.uint64(0)
 
@@ -38,7 +38,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.25) -> Dat
     Repeated document rows repeat their findings.  The benchmark is sent to the
     workers in blocks of bounded size, one pass over the documents for each.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = texts(docs)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARACTERS
@@ -107,12 +107,8 @@ def _search(index, tolerance: float):
         for batch in batches:
             words, starts = hash_words(batch.column("text"))
             ids = batch.column("doc_id").to_numpy()
-            rows, low = [], 0
-            while low < len(ids):
-                high = max(low + 1, int(np.searchsorted(starts, starts[low] + BLOCK_WORDS, side="right")) - 1)
-                documents = [words[a:b] for a, b in zip(starts[low:high], starts[low + 1:high + 1], strict=True)]
-                rows += [(int(ids[low + d]), *rest) for d, *rest in find(documents, index.value, tolerance)]
-                low = high
+            documents = [words[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
+            rows = [(int(ids[d]), *rest) for d, *rest in find(documents, index.value, tolerance)]
             columns = list(zip(*rows, strict=True)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                              ["doc_id", "item_id", "distance", "item_words", "start_word"])

@@ -15,6 +15,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sublife.llm.storage import bounded_batches, texts
+
 BLOCK_BYTES = 2048
 DICTIONARY_BLOCKS = 48
 #: Thorough search with short matches: syllables tell languages apart.
@@ -33,8 +35,7 @@ def learn(labelled: DataFrame, blocks: int = DICTIONARY_BLOCKS) -> dict[str, byt
     Blocks are drawn evenly from all texts by a checksum, so the sample's size
     does not depend on the table's.  Rows without text or language teach nothing.
     """
-    labelled = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                               F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
+    labelled = texts(labelled, F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").agg(F.sum(F.ceil((F.octet_length("text") + 1) / BLOCK_BYTES)).alias("n")).collect()
     shares = {r["lang"]: blocks / r["n"] for r in sizes}
 
@@ -80,6 +81,7 @@ def language(text: Column, dictionaries: dict[str, bytes]) -> Column:
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     """``docs`` (doc_id, text) as (doc_id, lang_pred, score, rejected); see ``language``."""
+    bounded_batches(docs.sparkSession)
     found = docs.select("doc_id", language(F.col("text").cast("string"), dictionaries).alias("found"))
     return found.select("doc_id", "found.lang_pred", "found.score", "found.rejected")
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sublife.llm.storage import stored
+from sublife.llm.storage import stored, texts
 from sublife.llm.words import hash_words, mix
 
 BASE = 1.3
@@ -25,7 +25,6 @@ MOST_SHARDS = 256
 #: A word is frequent if it makes at least this share of all tokens, so there are at most so many.
 FREQUENT_WORDS = 1 << 20
 PAIRED_WORDS = 1 << 13
-BATCH_WORDS = 1 << 21
 END = np.uint64(0x2545F4914F6CDD1D)
 
 
@@ -66,17 +65,11 @@ def places(keys: np.ndarray, levels: np.ndarray):
 
 
 def _tokens(batches, columns: list[str]):
-    """Parts of the batches: their columns as arrays, the tokens with an end after each text, and where texts begin."""
-    for batch in batches:
-        words, starts = hash_words(batch.column("text"))
-        low = 0
-        while low < len(batch):
-            high = max(low + 1, int(np.searchsorted(starts, starts[low] + BATCH_WORDS, side="right")) - 1)
-            bounds = starts[low:high + 1] - starts[low]
-            tokens = np.insert(words[starts[low]:starts[high]], bounds[1:], END)
-            part = batch.slice(low, high - low)
-            yield [part.column(c).to_numpy(zero_copy_only=False) for c in columns], tokens, bounds + np.arange(len(bounds))
-            low = high
+    """Of each batch: some columns as arrays, the tokens with an end after each text, and where texts begin."""
+    for part in batches:
+        words, starts = hash_words(part.column("text"))
+        tokens = np.insert(words, starts[1:], END)
+        yield [part.column(c).to_numpy(zero_copy_only=False) for c in columns], tokens, starts + np.arange(len(starts))
 
 
 def _count_words(batches):
@@ -150,8 +143,7 @@ def scored(docs: DataFrame) -> DataFrame:
     ``doc_id`` must be unique; a null ``train`` counts as false.
     """
     spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                       F.coalesce("train", F.lit(False)).alias("train"))
+    docs = texts(docs, F.coalesce("train", F.lit(False)).alias("train"))
     counts = stored(docs.mapInArrow(_count_words, "word long, trained long, total long")
                     .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total")), "words")
     tokens, distinct, total = counts.agg(

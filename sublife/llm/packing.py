@@ -13,13 +13,13 @@ import json
 import os
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sublife.llm.storage import texts
 from sublife.llm.words import text_bytes
 
 BUCKETS = 4096
@@ -45,8 +45,7 @@ def packed(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 0) ->
     Equal texts stand together, in the order of doc_id, and may fall into
     several partitions; repeated rows are packed as often as they occur.
     """
-    with_key = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    with_key = with_key.withColumn("key", F.pandas_udf(curve_position, "long")("text"))
+    with_key = texts(docs).withColumn("key", F.arrow_udf(curve_position, "long")("text"))
     ordered = with_key.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
     vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(tokenizer))
     return ordered.select("doc_id", "text").mapInArrow(_pack(vocabulary, length, end), PIECE_SCHEMA)
@@ -57,10 +56,10 @@ def _projection() -> np.ndarray:
     return np.random.default_rng(11).standard_normal((BUCKETS, DIMENSIONS)).astype(np.float32)
 
 
-def curve_position(texts: pd.Series) -> pd.Series:
+def curve_position(column: pa.Array) -> pa.Array:
     """Hilbert position of each text's projected trigram vector; 0 for texts under three bytes."""
-    data, offsets = text_bytes(pa.array(texts, pa.large_string(), from_pandas=True))
-    points = np.zeros((len(texts), DIMENSIONS), np.float32)
+    data, offsets = text_bytes(column)
+    points = np.zeros((len(column), DIMENSIONS), np.float32)
     for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
         if b - a >= 3:
             x = data[a:b].astype(np.uint16)
@@ -69,7 +68,7 @@ def curve_position(texts: pd.Series) -> pd.Series:
             points[i] = weights @ _projection() / np.sqrt(np.float32(b - a - 2))
     # The normalised coordinates are near standard normal; their ranks fill the cells evenly.
     cells = (2 ** BITS / (1 + np.exp(-1.7 * points.astype(np.float64)))).astype(np.int64).clip(0, 2 ** BITS - 1)
-    return pd.Series(hilbert(cells, BITS))
+    return pa.array(hilbert(cells, BITS))
 
 
 def hilbert(points: np.ndarray, bits: int) -> np.ndarray:

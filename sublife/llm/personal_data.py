@@ -15,6 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sublife.llm.storage import bounded_batches, texts
+
+
 RESULT = ("doc_id long, n_email long, n_ip long, n_card long, n_phone long, "
           "spans array<struct<kind:string,start:int,end:int,score:double>>")
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -118,7 +121,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
                                         ("score", pa.float64())]))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *counts, pa.array(named, kinds)],
                                              ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "spans"])
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = texts(docs)
     return docs.mapInArrow(search, RESULT)
 
 
@@ -136,6 +139,7 @@ def mask(text: str | None) -> str | None:
 
 def masked(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in the column text masked; all columns and rows stay."""
+    bounded_batches(docs.sparkSession)
     return docs.withColumn("text", F.udf(mask, "string", useArrow=True)("text"))
 
 

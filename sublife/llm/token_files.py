@@ -18,13 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sublife.llm.storage import scratch_path
+from sublife.llm.storage import scratch_path, texts
 
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, tokens array<int>"
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 64 << 10
 WORDS_KEPT = 400_000
-BATCH_CHARACTERS = 1 << 20
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
@@ -34,8 +33,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
     ``end`` closes each document; a null text counts as empty.  Other columns
     are ignored, repeated rows are written as often as they occur.
     """
-    ordered = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    ordered = (texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
     (ordered.mapInArrow(_encode(model, end), FILE_SCHEMA).write
@@ -70,22 +68,15 @@ def _encode(model, end: int):
         words = WordEncoder(Tokenizer.from_str(model.value))
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            at = 0
-            while at < len(texts):
-                to, size = at, 0
-                while to < len(texts) and size < BATCH_CHARACTERS:
-                    size, to = size + len(texts[to] or ""), to + 1
-                ids = [np.append(x, np.uint32(end)) for x in words.encode([t or "" for t in texts[at:to]])]
-                counts = np.array([len(x) for x in ids], np.int64)
-                offsets = np.concatenate([[0], np.cumsum(counts)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(at, to - at), pa.array(np.full(to - at, part, np.int32)),
-                     pa.array(offsets[:-1] + total), pa.array(counts),
-                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
-                                              pa.array(np.concatenate(ids).astype(np.int32)))],
-                    ["doc_id", "part", "part_start", "n_tokens", "tokens"])
-                total, at = total + int(offsets[-1]), to
+            ids = [np.append(x, np.uint32(end)) for x in words.encode([t or "" for t in batch.column("text").to_pylist()])]
+            counts = np.array([len(x) for x in ids], np.int64)
+            offsets = np.concatenate([[0], np.cumsum(counts)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(offsets[:-1] + total),
+                 pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
+                                                            pa.array(np.concatenate(ids).astype(np.int32)))],
+                ["doc_id", "part", "part_start", "n_tokens", "tokens"])
+            total += int(offsets[-1])
     return encode
 
 
