@@ -7,7 +7,6 @@ once valid and are always reported; the others need enough score.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Callable, Iterator
 
