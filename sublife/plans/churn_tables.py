@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,9 @@ PREPAID_FEATURES = [
     "all_topups", "all_topup_sum", "all_topup_mean", "m1_topups", "m1_topup_sum", "m3_topups",
     "m3_topup_sum", "all_bundles", "m3_bundles", "m3_bundle_sum",
     "complaints", "mb", "data_days", "out_calls", "out_failed"]
+#: Labelled months of the comparison.
 COMPARISON_PERIODS = (202307, 202308)
+FITTED_AT_ONCE = 3
 
 
 # ---- target encoding --------------------------------------------------------------
@@ -84,9 +87,9 @@ def compare_models(table: DataFrame, features: Sequence[str], label: str = "labe
         train = oversample_minority(data.where(F.col("fold") != f), features, label, list(keys), seed=seed)
         train_v = asm.transform(train.withColumn(label, F.col(label).cast("double"))).cache()
         test_v = asm.transform(data.where(F.col("fold") == f).withColumn(label, F.col(label).cast("double")))
-        for name, est in candidate_models(label, seed).items():
-            model = est.fit(train_v)
-            results.append((name, f, auc(model, test_v, label)))
+        with ThreadPool(FITTED_AT_ONCE) as pool:
+            results += pool.map(lambda m: (m[0], f, auc(m[1].fit(train_v), test_v, label)),
+                                candidate_models(label, seed).items())
         train_v.unpersist()
     rows = spark.createDataFrame(results, "model string, fold int, auc double")
     board = rows.groupBy("model").agg(F.avg("auc").alias("auc_mean"), F.min("auc").alias("auc_min"),
@@ -108,8 +111,20 @@ def already_porting(ports: DataFrame, snapshot: DataFrame, as_of, home: str = HO
     return numbers.join(outs, "msisdn", "left_semi").select("subscriber_id").distinct()
 
 
+def high_risk_lines(records: DataFrame, period: int) -> DataFrame:
+    """Lines whose newest early-churn score up to ``period`` is high risk; of several in a month the highest counts."""
+    scores = records.where((F.col("kind") == "RIESGO") & (F.col("period") <= period))
+    return (latest(scores, "subscriber_id", ["period", "probability", "high_risk"], ["high_risk"])
+            .where("high_risk = 1").select("subscriber_id"))
+
+
 def postpaid_churn_table(t: Tables, as_of, seed: int = 13) -> DataFrame:
-    """The postpaid churn table of as_of: about twenty blocks, defaults, filters, encoding."""
+    """The postpaid churn table of as_of: eleven feature blocks, defaults, filters, encoding.
+
+    Lines that are already porting out are dropped, and so are lines whose
+    newest early-churn score up to that month is high risk: other campaigns
+    handle them.  Bills count up to as_of.
+    """
     m = period_of(as_of)
     snap = t.subscriber_snapshot
     base = pp.postpaid_base(snap, t.products, t.sellers, t.customers, as_of)
@@ -123,7 +138,7 @@ def postpaid_churn_table(t: Tables, as_of, seed: int = 13) -> DataFrame:
     tickets = pp.ticket_features(t.tickets, as_of)
     ordinal = pp.line_ordinal(snap, m).select("subscriber_id", "line_rank", F.col("lines").alias("customer_lines"))
     billing = pp.billing_profile(t.invoices, as_of)
-    discount = pp.discount_flag(snap, t.products, t.invoices, m).select("subscriber_id", "plan_price", "discounted")
+    discount = pp.discount_flag(snap, t.products, t.invoices.where(F.col("billed_at") < ts_lit(as_of)), m).select("subscriber_id", "plan_price", "discounted")
     numbers = latest(snap.where(F.col("period") == m), "subscriber_id", ["movement_day", "msisdn"], ["msisdn"]) \
         .select("subscriber_id", clean_msisdn("msisdn").alias("msisdn"))
     hoppers = (hopper_profile(port_log_clean(t.ports), snap, as_of).select("msisdn")
@@ -131,6 +146,7 @@ def postpaid_churn_table(t: Tables, as_of, seed: int = 13) -> DataFrame:
     j = assemble(base, [labels, prev, usage, network, voice_h, voice_n, tickets, ordinal, billing,
                         discount, hoppers], "subscriber_id")
     j = j.join(already_porting(t.ports, snap, as_of), "subscriber_id", "left_anti")
+    j = j.join(high_risk_lines(t.line_records, m), "subscriber_id", "left_anti")
     months = F.col("tenure_days") / 30
     gb_now = F.col("total_gb").cast("double")
     daily_price = F.col("plan_price").cast("double") / 30
@@ -149,7 +165,9 @@ def postpaid_churn_table(t: Tables, as_of, seed: int = 13) -> DataFrame:
                and typ not in ("string", "date", "timestamp_ntz")]
     j = j.fillna(text_defaults).select(
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) if c in numeric else F.col(c) for c in j.columns])
-    split = holdout_split(j, ["subscriber_id"], 0.7, seed)
+    # Computed once: the encoding reads the table again for every column.
+    checkpoint_dir(t.spark)
+    split = holdout_split(j, ["subscriber_id"], 0.7, seed).checkpoint()
     enc = fit_target_encoding(split, POSTPAID_CATEGORICAL, "port_out")
     return apply_target_encoding(split, enc, POSTPAID_CATEGORICAL).withColumn("as_of", F.lit(as_of).cast("date"))
 

@@ -8,6 +8,8 @@ history with its migrations.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +51,11 @@ def migration_profile(snapshot: DataFrame, topups: DataFrame, products: DataFram
                       invoices: DataFrame, sellers: DataFrame, first: int, last: int) -> DataFrame:
     """Top-ups in the three 30-day windows before each migration, plan, first bill, seller."""
     mig = migrants(snapshot, first, last)
-    lo = ts_lit(shift_day(period_start(first), -91))
-    hi = ts_lit(shift_day(period_end(last), 1))
-    tp = (unique_topups(topups).where((F.col("topup_at") >= lo) & (F.col("topup_at") < hi))
+    # Top-ups outside every window stay at the scan. Migrations can be recorded in another month.
+    earliest, newest = mig.agg(F.min("activated_at"), F.max("activated_at")).first()
+    if earliest is not None:
+        topups = topups.where(F.col("topup_at").between(F.lit(earliest - dt.timedelta(days=91)), F.lit(newest)))
+    tp = (unique_topups(topups)
           .select("subscriber_id", "topup_at", "amount")
           .join(mig.select("subscriber_id", "activated_at"), "subscriber_id"))
     d = days_between("activated_at", "topup_at")

@@ -225,7 +225,7 @@ def billing_profile(invoices: DataFrame, as_of) -> DataFrame:
     return (invoices.where(F.col("billed_at") < d).groupBy("subscriber_id").agg(
         F.count(F.lit(1)).alias("bills"),
         F.max(F.struct("billed_at", "number", "due"))["due"].alias("last_bill"),
-        F.avg("due").alias("mean_bill"), F.sum("due").alias("total_bill"),
+        F.avg("due").alias("mean_bill"), F.sum("due").cast("decimal(18,2)").alias("total_bill"),
         (-F.coalesce(F.sum(F.when(paid, F.col("payment"))), F.lit(0))).cast("decimal(18,2)").alias("paid"),
         F.count_if(pay).alias("payments"),
         F.count_if(pay & (F.col("days_late") == 0)).alias("on_time"),

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import (add_periods, date_lit, days_between, months_apart, period_end,
-                                  period_start, shift_day, shift_days, ts_lit)
+                                  period_start, shift_days)
 from ..functions.numeric import safe_pct
 from ..functions.text import clean_upper, standard_carrier
 from ..operators.joins import dimension_join
@@ -178,12 +178,12 @@ def spend_before_exit(snapshot: DataFrame, topups: DataFrame, bundles: DataFrame
                .agg(F.max(standard_carrier("destination_carrier")).alias("destination")))
     keys = leavers.select("subscriber_id", "deactivated_at")
     start = shift_days("deactivated_at", -days)
-    # Exits fall in the month (or are recorded in it); bound the events to the
-    # month's windows before the key join so long histories are not paired.
-    lo = ts_lit(shift_day(period_start(add_periods(period, -1)), -days))
-    hi = ts_lit(shift_day(period_end(add_periods(period, 1)), 1))
-    topups = topups.where((F.col("topup_at") >= lo) & (F.col("topup_at") < hi))
-    bundles = bundles.where((F.col("bought_at") >= lo) & (F.col("bought_at") < hi))
+    # Events outside every window stay at the scan. Exits can be recorded months early or late.
+    first, last = keys.agg(F.min("deactivated_at"), F.max("deactivated_at")).first()
+    if first is not None:
+        lo = first - dt.timedelta(days=days)
+        topups = topups.where((F.col("topup_at") >= F.lit(lo)) & (F.col("topup_at") < F.lit(last)))
+        bundles = bundles.where((F.col("bought_at") >= F.lit(lo)) & (F.col("bought_at") < F.lit(last)))
     tp = (unique_topups(topups).select("subscriber_id", "topup_at", "amount").join(keys, "subscriber_id")
           .where((F.col("topup_at") >= start) & (F.col("topup_at") < F.col("deactivated_at")))
           .groupBy("subscriber_id", "deactivated_at")

@@ -23,8 +23,8 @@ from ..sources.tables import Tables
 from .reports import unique_topups
 
 DEFAULT_AS_OF = dt.date(2024, 1, 20)
-NO_TRAFFIC_SINCE = dt.date(2020, 1, 1)
-NO_TRAFFIC_DAYS = 999
+#: Days of inactivity of a line that never had traffic.
+NO_TRAFFIC_DAYS = 91
 CONTROL_SHARE = 0.1
 
 
@@ -44,11 +44,10 @@ def subscriber_360(t: Tables, as_of, seed: int = 13) -> DataFrame:
     base = latest(rows, "subscriber_id", ["movement_day", "activated_at", "customer_key", "msisdn"],
                   ["msisdn", "customer_key", "activated_at", "segment", "status", "plan_key"])
     ids = base.select("subscriber_id")
-    lo = date_lit(NO_TRAFFIC_SINCE)
-    data_last = (t.data_daily.where((F.col("total_bytes") > 0) & F.col("day").between(lo, date_lit(shift_day(as_of, -1))))
+    data_last = (t.data_daily.where((F.col("total_bytes") > 0) & (F.col("day") < date_lit(as_of)))
                  .join(ids, "subscriber_id", "left_semi").groupBy("subscriber_id")
                  .agg(F.max("day").alias("_last_data")))
-    voice_last = (t.voice_daily.where((F.col("calls") > 0) & F.col("day").between(lo, date_lit(shift_day(as_of, -1))))
+    voice_last = (t.voice_daily.where((F.col("calls") > 0) & (F.col("day") < date_lit(as_of)))
                   .join(ids, "subscriber_id", "left_semi").groupBy("subscriber_id")
                   .agg(F.max("day").alias("_last_voice")))
     tp = unique_topups(t.topups).where(F.col("topup_at") < d0).join(ids, "subscriber_id", "left_semi")

@@ -10,7 +10,7 @@ resumes from the first day not recorded.
 from __future__ import annotations
 
 import datetime as dt
-import os
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions.calendar import date_lit, period_of, shift_day, ts_lit
 from ..ml.models import (confusion_cell, confusion_counts, feature_importance, load_model,
-                         model_path, save_model, score, train_forest)
+                         model_path, newest_model, save_model, score, train_forest)
 from ..ml.sampling import holdout_split, oversample_minority
 from ..operators.joins import day_bucket_join
 from ..operators.windows import latest
@@ -34,8 +34,10 @@ SCORING_DAY = dt.date(2024, 2, 5)
 BACKFILL_RANGE = (dt.date(2024, 2, 1), dt.date(2024, 2, 4))
 DEFAULT_VERSION = "v1"
 FAMILY = "topup"
-SCORE_COLUMNS = ["subscriber_id", "period", "score_date", "prediction", "probability", "last_amount",
-                 "model_version", "cycle", "days_expired"]
+SCORE_SCHEMA = ("subscriber_id long, period int, score_date date, prediction int, probability int, "
+                "last_amount decimal(18,2), model_version string, cycle int, days_expired int")
+SCORE_COLUMNS = [c.split()[0] for c in SCORE_SCHEMA.split(", ")]
+PROGRESS_SCHEMA = "score_date date, model_version string"
 
 
 # ---- training ---------------------------------------------------------------------
@@ -53,19 +55,34 @@ def train_topup_model(t: Tables, train_dates: Sequence, version: str, train_shar
     feats = feats.checkpoint(eager=True)
     train = oversample_minority(feats.where(F.col("in_train") == 1), FEATURES, "label", seed=seed)
     model = train_forest(train, FEATURES, "label", seed=12, trees=trees)
-    path = save_model(model, model_path(t.spark, FAMILY, version, models_dir))
+    path = save_model(model, _model_folder(t, version, models_dir))
     return path, feats.where(F.col("in_train") == 0)
 
 
 def ensure_topup_model(t: Tables, version: str, train_dates: Sequence = TRAIN_DATES,
                        models_dir: str | None = None) -> str:
-    """Path of the saved model ``version``, training it first if it was never saved."""
-    path = model_path(t.spark, FAMILY, version, models_dir)
-    if not _exists(t.spark, path):
+    """Path of the newest saved model ``version`` for these tables.
+
+    Only the default version is trained on demand; another that was never
+    saved is an error.
+    """
+    path = newest_model(_model_folder(t, version, models_dir))
+    if path is None:
+        if version != DEFAULT_VERSION:
+            raise ValueError(f"no top-up model {version!r} was saved for {t.root}")
         path, _ = train_topup_model(t, train_dates, version, models_dir=models_dir)
     return path
 
 
+def _of_root(t: Tables, name: str) -> str:
+    """``name`` with a digest of the tables' location: what is learned or scored on one warehouse stays apart."""
+    return f"{name}-{hashlib.sha256(t.root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def _model_folder(t: Tables, version: str, models_dir: str | None) -> str:
+    return model_path(t.spark, _of_root(t, FAMILY), version, models_dir)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -94,7 +111,7 @@ def daily_topup_scores(t: Tables, as_of, version: str, out_dir: str | None = Non
     """Score day ``as_of`` with model ``version`` and replace that day in the score table."""
     path = ensure_topup_model(t, version, models_dir=models_dir)
     scores = score_day(t, path, as_of, version)
-    return write_scores(scores, table_path(t.spark, "topup_scores", out_dir), [as_of], version)
+    return write_scores(scores, table_path(t.spark, _of_root(t, "topup_scores"), out_dir), [as_of], version)
 
 
 def scoring_backfill(t: Tables, first_day, last_day, version: str, out_dir: str | None = None,
@@ -107,24 +124,26 @@ def scoring_backfill(t: Tables, first_day, last_day, version: str, out_dir: str
     after that many newly scored days (to exercise resuming).
     """
     spark = t.spark
-    scores_path = table_path(spark, "topup_scores", out_dir)
-    progress_path = table_path(spark, "topup_scores_progress", out_dir)
+    scores_path = table_path(spark, _of_root(t, "topup_scores"), out_dir)
+    progress_path = table_path(spark, _of_root(t, "topup_scores_progress"), out_dir)
     done = set()
     if _exists(spark, progress_path):
         done = {(r["score_date"], r["model_version"]) for r in
-                spark.read.parquet(progress_path).where(F.col("model_version") == version).collect()}
-    path = ensure_topup_model(t, version, models_dir=models_dir)
+                spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).where(F.col("model_version") == version).collect()}
     day, scored = _as_date(first_day), 0
+    if day > _as_date(last_day):
+        return spark.createDataFrame([], SCORE_SCHEMA)
+    path = ensure_topup_model(t, version, models_dir=models_dir)
     days = []
     while day <= _as_date(last_day):
         days.append(day)
         if (day, version) not in done and (stop_after is None or scored < stop_after):
             write_scores(score_day(t, path, day, version), scores_path, [day], version)
-            append_table(spark.createDataFrame([(day, version)], "score_date date, model_version string"),
+            append_table(spark.createDataFrame([(day, version)], PROGRESS_SCHEMA),
                          progress_path)
             scored += 1
         day = shift_day(day, 1)
-    back = spark.read.parquet(scores_path).select(*SCORE_COLUMNS)
+    back = spark.read.schema(SCORE_SCHEMA).parquet(scores_path).select(*SCORE_COLUMNS)
     return back.where(F.col("score_date").isin([date_lit(d) for d in days])
                       & (F.col("model_version") == version))
 
@@ -206,8 +225,7 @@ def next_topup_after_score(scores: DataFrame, topups: DataFrame, days: Sequence)
     keys = scores.select("subscriber_id", "score_date").distinct()
     start = ts_lit(shift_day(days[0], 1))
     arr = F.array(*[date_lit(d) for d in days])
-    tagged = (unique_topups(topups).where((F.col("topup_at") >= start)
-                                          & (F.col("period") >= period_of(shift_day(days[0], 1))))
+    tagged = (unique_topups(topups).where(F.col("topup_at") >= start)
               .join(keys.select("subscriber_id").distinct(), "subscriber_id", "left_semi")
               .withColumn("score_date", F.explode(F.filter(
                   arr, lambda d: F.col("topup_at") >= F.date_add(d, 1).cast("timestamp_ntz")))))

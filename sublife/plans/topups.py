@@ -14,10 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.calendar import (add_periods, date_lit, days_between, month_key, period_of,
+from ..functions.calendar import (date_lit, days_between, month_key, period_of,
                                   shift_day, ts_lit)
 from ..functions.numeric import BYTES_PER_MB
 from ..operators.windows import latest
+from ..session import checkpoint_dir
 from ..sources.tables import Tables
 from .quality import ACTIVE_MOVES, DEFAULT_AS_OF, eligible_prepaid_base
 
@@ -25,16 +26,9 @@ CYCLE_DAYS = 5
 
 
 def _topup_window(topups: DataFrame, first_day, last_day) -> DataFrame:
-    """Top-ups whose calendar date lies in [first_day, last_day].
-
-    The redundant filter on the load month (a late row is loaded the month
-    after its top-up) lets a period-partitioned feed prune whole months.
-    """
-    day = F.to_date("topup_at")
-    out = topups.where((day <= date_lit(last_day)) & (F.col("period") <= add_periods(period_of(last_day), 1)))
-    if first_day is not None:
-        out = out.where((day >= date_lit(first_day)) & (F.col("period") >= period_of(first_day)))
-    return out
+    """Top-ups made on a day in [first_day, last_day], whenever they were loaded."""
+    out = topups.where(F.col("topup_at") < ts_lit(shift_day(last_day, 1)))
+    return out if first_day is None else out.where(F.col("topup_at") >= ts_lit(first_day))
 
 
 def topup_cycle_lines(snapshot: DataFrame, quality: DataFrame, topups: DataFrame, as_of,
@@ -121,8 +115,7 @@ def topup_label(cycle: DataFrame, topups: DataFrame, as_of, horizon: int = 5) ->
 def time_to_next_topup(cycle: DataFrame, topups: DataFrame, as_of) -> DataFrame:
     """Next top-up at or after as_of + 1 day 00:00, its amount and whole days to it."""
     start = ts_lit(shift_day(as_of, 1))
-    later = topups.where((F.col("topup_at") >= start)
-                         & (F.col("period") >= period_of(shift_day(as_of, 1))))
+    later = topups.where(F.col("topup_at") >= start)
     nxt = latest(later.join(cycle.select("subscriber_id"), "subscriber_id", "left_semi"),
                  "subscriber_id", ["topup_at", "topup_id"], ["topup_at", "amount"],
                  earliest=True)
@@ -171,11 +164,6 @@ def _tag_dates(df: DataFrame, dates: Sequence, day: F.Column, lo: int | None, hi
     return df.withColumn("score_date", F.explode(F.filter(arr, hit)))
 
 
-def _period_bounds(dates: Sequence, lo: int, hi: int):
-    first, last = min(dates), max(dates)
-    return period_of(shift_day(first, lo)), add_periods(period_of(shift_day(last, hi)), 1)
-
-
 def topup_feature_table(t: Tables, as_of_dates: Sequence, labelled: bool = True,
                         max_cycles: int = 6, length: int = CYCLE_DAYS) -> DataFrame:
     """Feature sets of several scoring dates in one pass, the date being a column.
@@ -197,8 +185,8 @@ def topup_feature_table(t: Tables, as_of_dates: Sequence, labelled: bool = True,
     good = (latest(scores, keys, ["_scored", "prediction"], ["prediction"])
             .where(F.col("prediction") == 0).select(*keys))
     span = length * (max_cycles + 1)
-    p_lo, p_hi = _period_bounds(dates, -span, 0)
-    tp = t.topups.where(F.col("period").between(p_lo, p_hi))
+    first, last_date = dates[0], dates[-1]
+    tp = _topup_window(t.topups, shift_day(first, -span), last_date)
     recent = _tag_dates(tp, dates, F.to_date("topup_at"), None, None).where(
         F.to_date("topup_at").between(F.date_sub("score_date", span), F.col("score_date")))
     last = latest(recent, keys, ["topup_at", "topup_id"], ["topup_at", "amount"])
@@ -207,13 +195,17 @@ def topup_feature_table(t: Tables, as_of_dates: Sequence, labelled: bool = True,
              .where((n % length == 0) & (n >= length) & (n <= span))
              .select(*keys, F.col("amount").alias("last_amount"), (n / length - 1).cast("int").alias("cycle"),
                      F.col("is_new").cast("int").alias("is_new")))
+    # Computed once; every block below refers to these lines.
+    checkpoint_dir(t.spark)
+    cycle = cycle.checkpoint()
     ids = cycle.select(*keys)
-    v = (_tag_dates(t.voice_daily.where((F.col("service") == "Prepaid") & (F.col("direction") == "SALIENTE")),
+    recent_days = F.col("day").between(date_lit(shift_day(first, -5)), date_lit(shift_day(last_date, -1)))
+    v = (_tag_dates(t.voice_daily.where((F.col("service") == "Prepaid") & (F.col("direction") == "SALIENTE") & recent_days),
                     dates, F.col("day"), -5, -1)
          .join(ids, keys, "left_semi").groupBy(*keys)
          .agg(F.sum("calls").alias("calls"), F.sum("duration").alias("call_duration"),
               F.countDistinct("day").alias("call_days")))
-    d = (_tag_dates(t.data_daily.where(F.col("service") == "Prepaid"), dates, F.col("day"), -5, -1)
+    d = (_tag_dates(t.data_daily.where((F.col("service") == "Prepaid") & recent_days), dates, F.col("day"), -5, -1)
          .join(ids, keys, "left_semi").groupBy(*keys)
          .agg(F.round(F.sum("total_bytes").cast("decimal(38,0)") / BYTES_PER_MB, 0).cast("long").alias("mb"),
               F.countDistinct("day").alias("data_days")))
@@ -235,8 +227,8 @@ def topup_feature_table(t: Tables, as_of_dates: Sequence, labelled: bool = True,
                    F.coalesce("data_days", F.lit(0)).cast("long").alias("data_days"),
                    F.coalesce("days_expired", F.lit(0)).cast("int").alias("days_expired")))
     if labelled:
-        l_lo, l_hi = _period_bounds(dates, 1, 5)
-        hits = (_tag_dates(t.topups.where(F.col("period").between(l_lo, l_hi)), dates, F.to_date("topup_at"), 1, 5)
+        later = _topup_window(t.topups, shift_day(first, 1), shift_day(last_date, 5))
+        hits = (_tag_dates(later, dates, F.to_date("topup_at"), 1, 5)
                 .select(*keys).distinct().withColumn("label", F.lit(1)))
         out = out.join(hits, keys, "left").withColumn("label", F.coalesce("label", F.lit(0)).cast("int"))
     else:

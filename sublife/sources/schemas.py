@@ -72,6 +72,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("ticket_id", T.LongType()), ("subscriber_id", T.LongType()), ("service", T.StringType()),
         ("created_at", TS), ("kind", T.StringType()), ("topic", T.StringType()),
         ("notes", T.StringType())),
+    "rival_calls": _s(
+        ("subscriber_id", T.LongType()), ("service", T.StringType()), ("day", T.DateType()),
+        ("carrier", T.StringType()), ("seconds", T.LongType())),
+    "number_contacts": _s(
+        ("msisdn", T.StringType()), ("kind", T.StringType()), ("contact_at", TS),
+        ("loaded_day", T.DateType()), ("topic", T.StringType())),
+    "line_records": _s(
+        ("subscriber_id", T.LongType()), ("kind", T.StringType()), ("service", T.StringType()),
+        ("period", T.IntegerType()), ("value", T.StringType()), ("probability", T.DoubleType()),
+        ("high_risk", T.IntegerType()), ("partner_id", T.LongType()), ("active", T.IntegerType())),
+    "port_requests": _s(
+        ("msisdn", T.StringType()), ("kind", T.StringType()), ("period", T.IntegerType()),
+        ("created_at", TS), ("effective_at", TS), ("state", T.StringType())),
 }
 
 # The ten network byte columns of data_daily, in table order.
