@@ -260,6 +260,25 @@ def error_profile(bt: DataFrame, scores: DataFrame, nxt: DataFrame, cycles: Data
                     "mean_bundles_value"))
 
 
+def probability_histogram(bt: DataFrame, scores: DataFrame, bins: int = 10) -> DataFrame:
+    """Counts of the predicted probability in ``bins`` equal steps between the extremes of each confusion cell.
+
+    A value on an edge belongs to the higher bin, the greatest to the last one;
+    whole numbers decide, so edges are exact.  Empty bins count 0.
+    """
+    keys = ["subscriber_id", "score_date", "model_version"]
+    values = bt.select(*keys, "cell").join(scores.select(*keys, "probability"), keys).groupBy("cell", "probability").count()
+    span = values.groupBy("cell").agg(F.min("probability").alias("lo"), F.max("probability").alias("hi"))
+    number = F.when(F.col("hi") == F.col("lo"), 1).otherwise(
+        F.least(F.lit(bins), 1 + F.expr(f"(probability - lo) * {bins} div (hi - lo)")))
+    counts = values.join(span, "cell").groupBy("cell", number.cast("int").alias("bin")).agg(F.sum("count").alias("n"))
+    step = (F.col("hi") - F.col("lo")) / bins
+    return (span.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))).join(counts, ["cell", "bin"], "left")
+            .select("cell", "bin", (F.col("lo") + (F.col("bin") - 1) * step).alias("lower"),
+                    (F.col("lo") + F.col("bin") * step).alias("upper"),
+                    F.coalesce("n", F.lit(0)).alias("count")))
+
+
 # ---- jobs -------------------------------------------------------------------------
 
 def topup_model_training_job(spark: SparkSession, root: str, train_dates: Sequence = TRAIN_DATES,
@@ -315,6 +334,14 @@ def topup_error_profile_job(spark: SparkSession, root: str, cycle0_only: bool =
     return error_profile(bt, scores, next_topup_after_score(scores, t.topups, days), cycle0_only=cycle0_only)
 
 
+def topup_probability_histogram_job(spark: SparkSession, root: str, bins: int = 10, out_dir: str | None = None,
+                                    models_dir: str | None = None) -> DataFrame:
+    """How sure the model was in each confusion cell of the backtest."""
+    t = Tables(spark, root)
+    scores = _backfilled_scores(t, out_dir, models_dir)
+    return probability_histogram(backtest(scores, t.topups, t.bundles), scores, bins)
+
+
 def feature_importance_ranking_job(spark: SparkSession, root: str, model_version: str = DEFAULT_VERSION,
                                    k: int = 25, models_dir: str | None = None) -> DataFrame:
     t = Tables(spark, root)
