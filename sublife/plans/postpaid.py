@@ -57,7 +57,7 @@ def postpaid_live_rows(snapshot: DataFrame, period: int) -> DataFrame:
                   ["movement_day", "activated_at", "plan_key", "customer_key", "seller_key",
                    "billing_cycle", "origin_carrier"],
                   ["activated_at", "plan_key", "customer_key", "seller_key", "billing_cycle",
-                   "origin_carrier", "movement_type"])
+                   "origin_carrier", "movement_type", "msisdn"])
 
 
 def postpaid_base(snapshot: DataFrame, products: DataFrame, sellers: DataFrame,

@@ -10,7 +10,6 @@ resumes from the first day not recorded.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -74,13 +73,8 @@ def ensure_topup_model(t: Tables, version: str, train_dates: Sequence = TRAIN_DA
     return path
 
 
-def _of_root(t: Tables, name: str) -> str:
-    """``name`` with a digest of the tables' location: what is learned or scored on one warehouse stays apart."""
-    return f"{name}-{hashlib.sha256(t.root.rstrip('/').encode()).hexdigest()[:12]}"
-
-
 def _model_folder(t: Tables, version: str, models_dir: str | None) -> str:
-    return model_path(t.spark, _of_root(t, FAMILY), version, models_dir)
+    return model_path(t.spark, t.own_name(FAMILY), version, models_dir)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -111,7 +105,7 @@ def daily_topup_scores(t: Tables, as_of, version: str, out_dir: str | None = Non
     """Score day ``as_of`` with model ``version`` and replace that day in the score table."""
     path = ensure_topup_model(t, version, models_dir=models_dir)
     scores = score_day(t, path, as_of, version)
-    return write_scores(scores, table_path(t.spark, _of_root(t, "topup_scores"), out_dir), [as_of], version)
+    return write_scores(scores, table_path(t.spark, t.own_name("topup_scores"), out_dir), [as_of], version)
 
 
 def scoring_backfill(t: Tables, first_day, last_day, version: str, out_dir: str | None = None,
@@ -124,8 +118,8 @@ def scoring_backfill(t: Tables, first_day, last_day, version: str, out_dir: str
     after that many newly scored days (to exercise resuming).
     """
     spark = t.spark
-    scores_path = table_path(spark, _of_root(t, "topup_scores"), out_dir)
-    progress_path = table_path(spark, _of_root(t, "topup_scores_progress"), out_dir)
+    scores_path = table_path(spark, t.own_name("topup_scores"), out_dir)
+    progress_path = table_path(spark, t.own_name("topup_scores_progress"), out_dir)
     done = set()
     if _exists(spark, progress_path):
         done = {(r["score_date"], r["model_version"]) for r in

@@ -8,6 +8,7 @@ or types differ from the declaration fails before any work is done.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,3 +82,7 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
+
+    def own_name(self, name: str) -> str:
+        """``name`` with a digest of the tables' location: what is learned or scored on one warehouse stays apart."""
+        return f"{name}-{hashlib.sha256(self.root.rstrip('/').encode()).hexdigest()[:12]}"

@@ -1,0 +1,59 @@
+"""Tables of groups whose values change as a stream runs.
+
+Every micro-batch is kept as its own ``batch=N`` folder holding the new values
+of the groups that it changed; a group's current row is that of its latest
+batch.  Nothing written earlier is touched, so a run that dies loses nothing,
+and a batch that is run again writes the same values to the same place.  The
+stream's progress lies in the table's own folder: table and progress are only
+right together.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..operators.windows import latest
+from ..sources.schemas import SCHEMAS
+
+
+def table_stream(spark: SparkSession, location: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A table's Parquet file, or folder of files, as a stream.
+
+    The stream reader takes folders and patterns, so the location is given as
+    a pattern that only it fits.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    location = location.rstrip("/")
+    return reader.parquet(f"{location[:-1]}[{location[-1]}]")
+
+
+def run_available(groups: DataFrame, keys: Sequence[str], path: str, checkpoint: str | None = None,
+                  finish: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
+    """Process all that is new in a stream of grouped values; return the current row of every group.
+
+    ``finish`` completes the changed groups of a batch before they are written.
+    """
+    spark = groups.sparkSession
+
+    def write(batch: DataFrame, number: int) -> None:
+        finish(batch).write.mode("overwrite").parquet(f"{path}/batch={number}")
+
+    (groups.writeStream.outputMode("update").foreachBatch(write)
+     .option("checkpointLocation", checkpoint or f"{path}/_progress")
+     .trigger(availableNow=True).start().awaitTermination())
+    schema = finish(spark.createDataFrame([], groups.schema)).schema.add("batch", "long")
+    written = spark.read.schema(schema).parquet(path) if _any_batch(spark, path) else spark.createDataFrame([], schema)
+    columns = [c for c in written.columns if c != "batch"]
+    return latest(written, keys, ["batch"], [c for c in columns if c not in keys]).select(*columns)
+
+
+def _any_batch(spark: SparkSession, path: str) -> bool:
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*")
+    found = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(at)
+    return found is not None and len(found) > 0
+

@@ -1,39 +1,18 @@
 """Incremental daily top-up totals from the top-up feed read as a stream.
 
-The feed is read with Structured Streaming; double loads are removed by a
-streaming ``dropDuplicates`` on topup_id (its state lives in the query's
-checkpoint), and a streaming aggregate keeps count and amount per (day,
-channel).  Each micro-batch emits the changed groups with their full current
-totals ("update" mode); ``foreachBatch`` replaces exactly those groups in the
-day-partitioned totals table.  Replaying a batch rewrites the same absolute
-values, so a restart from the checkpoint neither loses nor double-counts
-rows.  Late rows land in their own day.
+Double loads are removed by a streaming ``dropDuplicates`` on topup_id, whose
+state lives in the stream's progress, and a streaming aggregate keeps count and
+amount per (day, channel).  Late rows land in their own day.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir, table_path
-from ..sources.schemas import SCHEMAS
-from ..sources.sinks import overwrite_partitions
-
-TOTALS_SCHEMA = "day date, channel string, topups bigint, amount decimal(18,2)"
-
-
-def feed_stream(spark: SparkSession, feed: str, max_files: int | None = None) -> DataFrame:
-    """The top-up feed (a folder of Parquet files, or one file) as a stream."""
-    reader = spark.readStream.schema(SCHEMAS["topups"])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if not os.path.isdir(feed):
-        head, tail = os.path.split(feed.rstrip("/"))
-        feed = os.path.join(head, f"{tail[:-1]}[{tail[-1]}]")
-    return reader.parquet(feed)
+from ..session import table_path
+from ..sources.tables import Tables, table_location
+from .changing_groups import run_available, table_stream
 
 
 def daily_totals_stream(stream: DataFrame) -> DataFrame:
@@ -43,60 +22,17 @@ def daily_totals_stream(stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("topups"), F.sum("amount").cast("decimal(18,2)").alias("amount")))
 
 
-def _upsert(path: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select("day", "channel", "topups", "amount").persist()
-        days = [r["day"] for r in changed.select("day").distinct().collect()]
-        if not days:
-            changed.unpersist()
-            return
-        if _table_exists(spark, path):
-            old = (spark.read.schema(TOTALS_SCHEMA).parquet(path).where(F.col("day").isin(days))
-                   .select("day", "channel", "topups", "amount"))
-            kept = old.join(changed.select("day", "channel"),
-                            (old["day"] == changed["day"]) & old["channel"].eqNullSafe(changed["channel"]),
-                            "left_anti")
-            merged = kept.unionByName(changed).checkpoint(eager=True)
-        else:
-            merged = changed
-        overwrite_partitions(merged, path, ["day"], F.col("day").isin(days))
-        changed.unpersist()
-    return run
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _feed_key(feed: str) -> str:
-    return hashlib.sha1(os.path.abspath(feed).encode()).hexdigest()[:12]
-
-
-def run_daily_totals(spark: SparkSession, feed: str, out_path: str | None = None,
-                     checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Process everything newly available in the feed, resuming from the checkpoint.
-
-    ``max_files`` caps the files per micro-batch.  Returns the totals table.
-    """
-    key = _feed_key(feed)
-    out_path = out_path or table_path(spark, f"topup_daily_totals_{key}")
-    checkpoint = checkpoint or os.path.join(checkpoint_dir(spark), "streams", f"topup_daily_totals_{key}")
-    checkpoint_dir(spark)
-    totals = daily_totals_stream(feed_stream(spark, feed, max_files))
-    writer = (totals.writeStream.outputMode("update").foreachBatch(_upsert(out_path))
-              .option("checkpointLocation", checkpoint))
-    writer.trigger(availableNow=True).start().awaitTermination()
-    if not _table_exists(spark, out_path):
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(out_path).select("day", "channel", "topups", "amount")
+def run_daily_totals(spark: SparkSession, feed: str, out_path: str, checkpoint: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
+    """Process everything newly available in the feed and return the totals; ``max_files`` caps the files per micro-batch."""
+    totals = daily_totals_stream(table_stream(spark, feed, "topups", max_files))
+    return run_available(totals, ["day", "channel"], out_path, checkpoint)
 
 
-def topup_stream_daily_totals_job(spark: SparkSession, root: str) -> DataFrame:
+def topup_stream_daily_totals_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Run the incremental load over the top-up table under ``root``."""
-    return run_daily_totals(spark, os.path.join(root, "topups.parquet"))
+    out = table_path(spark, Tables(spark, root).own_name("topup_daily_totals"), out_dir)
+    return run_daily_totals(spark, table_location(root, "topups"), out)
 
 
 TOPUP_STREAM_DAILY_TOTALS_SQL = """
