@@ -8,6 +8,8 @@ few, without touching the rest.
 
 from __future__ import annotations
 
+import functools
+import itertools
 import os
 import zlib
 
@@ -19,11 +21,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sublife.llm.storage import scratch_path, texts
+from sublife.llm.words import BYTES, hash_spans, text_bytes, word_spans
 
 FILE_SCHEMA = "doc_id long, part int, part_start long, n_tokens long, tokens array<int>"
 ROW_GROUP_BYTES = 16 << 20
 PAGE_BYTES = 64 << 10
-WORDS_KEPT = 400_000
+#: Bounds on what a Python worker remembers: 64 MB of slots and 64 MB of ids.
+WORD_SLOTS = 1 << 22
+IDS_KEPT = 1 << 24
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
@@ -64,46 +69,75 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 def _encode(model, end: int):
     def encode(batches):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordEncoder(Tokenizer.from_str(model.value))
+        words = word_encoder(model.value, end)
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.append(x, np.uint32(end)) for x in words.encode([t or "" for t in batch.column("text").to_pylist()])]
-            counts = np.array([len(x) for x in ids], np.int64)
+            ids, counts = words.encode(batch.column("text"))
             offsets = np.concatenate([[0], np.cumsum(counts)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.full(len(ids), part, np.int32)), pa.array(offsets[:-1] + total),
-                 pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
-                                                            pa.array(np.concatenate(ids).astype(np.int32)))],
+                [batch.column("doc_id"), pa.array(np.full(len(counts), part, np.int32)), pa.array(offsets[:-1] + total),
+                 pa.array(counts), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))],
                 ["doc_id", "part", "part_start", "n_tokens", "tokens"])
             total += int(offsets[-1])
     return encode
 
 
+@functools.lru_cache(maxsize=1)
+def word_encoder(model: str, end: int) -> WordEncoder:
+    """The encoder of a tokenizer's JSON text; a Python worker keeps it, and the words it knows, for its next tasks."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(Tokenizer.from_str(model), end)
+
+
 class WordEncoder:
     """Encodes texts word by word and keeps the ids of words it has met.
 
-    It fits tokenizers that never join text across a space or line feed.
+    It fits tokenizers that never join text across white space.  A word is known
+    by its 64-bit hash, which has one possible slot.  The first word keeps the
+    slot, so frequent words stay; others are encoded again when they return.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, end: int):
         self.tokenizer = tokenizer
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = [w for w in set().union(*split) if w not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {w: np.array(e.ids, np.uint32).tobytes() for w, e in zip(new, found, strict=True)}
-        known = self.known
-        if len(known) < WORDS_KEPT:
-            known.update(fresh)
-            get = known.__getitem__
-        else:
-            def get(word):
-                return known.get(word) or fresh.get(word, b"")
-        return [np.frombuffer(b"".join(map(get, words)), np.uint32) for words in split]
+        self.end = end
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(WORD_SLOTS, np.uint64)
+        self.firsts, self.sizes = np.zeros(WORD_SLOTS, np.int32), np.zeros(WORD_SLOTS, np.int32)
+        self.ids = np.array([self.end], np.int32)  # slots point to their words' ids in here
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all rows in order, the end id after each row, and each row's number of ids; null is empty."""
+        if len(self.ids) > IDS_KEPT:
+            self._forget()
+        data, offsets = text_bytes(column)
+        begins, stops, rows = word_spans(data, offsets)
+        hashes = hash_spans(data, begins, stops, BYTES)
+        slots = (hashes % np.uint64(WORD_SLOTS)).astype(np.int64)
+        firsts, sizes = self.firsts[slots], self.sizes[slots]
+        missing = np.flatnonzero((self.hashes[slots] != hashes) | (sizes == 0))
+        _, new, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        new = missing[new]
+        new_firsts, new_sizes = self._learn([data[a:b].tobytes().decode() for a, b in zip(begins[new], stops[new], strict=True)])
+        firsts[missing], sizes[missing] = new_firsts[which], new_sizes[which]
+        free = self.sizes[slots[new]] == 0
+        at = slots[new[free]]
+        self.hashes[at], self.firsts[at], self.sizes[at] = hashes[new[free]], new_firsts[free], new_sizes[free]
+
+        firsts, sizes = np.insert(firsts, rows[1:], 0), np.insert(sizes, rows[1:], 1)
+        totals = np.cumsum(sizes, dtype=np.int64)
+        places = np.repeat(firsts - totals + sizes, sizes) + np.arange(sizes.sum())
+        return self.ids[places], np.diff(totals[rows[1:] + np.arange(len(column))], prepend=0)
+
+    def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each word begin in ``ids``, and how many they are."""
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int32, len(found))
+        firsts = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.int32, int(sizes.sum()))])
+        return firsts, sizes
 
 
 def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -14,8 +14,10 @@ import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_BYTE_VALUES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+#: A number for each byte, and the same with A-Z as a-z.
+BYTES = np.random.default_rng(20).integers(1, 2**63, 256, dtype=np.uint64)
+LETTERS = BYTES.copy()
+LETTERS[65:91] = BYTES[97:123]
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -45,16 +47,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of all rows in order, and for each row where its words begin.
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte of every word, the byte after it, and for each row where its words begin.
 
-    The second array has one entry more than the column: row ``i`` holds
-    ``hashes[starts[i]:starts[i + 1]]``.
+    The third array has one entry more than there are rows: row ``i`` has the
+    words ``starts[i]`` to ``starts[i + 1] - 1``.
     """
-    data, offsets = text_bytes(column)
+    nothing = np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
-    hashes = []
+        return nothing
     space = _IS_SPACE[data]
     begin = np.empty(len(data), bool)  # a word begins here
     begin[0] = True
@@ -63,12 +64,18 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begin &= ~space
     firsts = np.flatnonzero(begin)
     if not len(firsts):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return nothing
     # A word ends before the next space or where the next word begins.
     stop = space
     stop[firsts] = True
     stops = np.append(np.flatnonzero(stop), len(data))
     lasts = stops[np.searchsorted(stops, firsts, side="right")]
+    return firsts, lasts, np.searchsorted(firsts, offsets)
+
+
+def hash_spans(data: np.ndarray, firsts: np.ndarray, lasts: np.ndarray, values: np.ndarray = LETTERS) -> np.ndarray:
+    """Hashes of the bytes between ``firsts`` and ``lasts``, in ascending order; ``values`` has a number for each byte."""
+    hashes = [np.empty(0, np.uint64)]
     at = 0
     while at < len(firsts):
         to = max(at + 1, int(np.searchsorted(lasts, firsts[at] + CHUNK_BYTES, side="right")))
@@ -76,11 +83,18 @@ def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         size = 1 << max(20, int(high - low).bit_length())
         up, down = _powers(size)
         sums = np.zeros(high - low + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[low:high]] * up[:high - low], out=sums[1:])
+        np.cumsum(values[data[low:high]] * up[:high - low], out=sums[1:])
         a, b = firsts[at:to] - low, lasts[at:to] - low
         hashes.append(mix((sums[b] - sums[a]) * down[a]))
         at = to
-    return np.concatenate(hashes), np.searchsorted(firsts, offsets)
+    return np.concatenate(hashes)
+
+
+def hash_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes of all rows in order, and for each row where its words begin, as in ``word_spans``."""
+    data, offsets = text_bytes(column)
+    firsts, lasts, starts = word_spans(data, offsets)
+    return hash_spans(data, firsts, lasts), starts
 
 
 def shingles(words: np.ndarray, starts: np.ndarray, n: int) -> list[np.ndarray]:
