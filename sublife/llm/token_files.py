@@ -29,6 +29,8 @@ PAGE_BYTES = 64 << 10
 #: Bounds on what a Python worker remembers: 64 MB of slots and 64 MB of ids.
 WORD_SLOTS = 1 << 22
 IDS_KEPT = 1 << 24
+#: The library's results take about a kilobyte a word until their ids are read.
+WORDS_AT_ONCE = 4096
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
@@ -133,7 +135,8 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each word begin in ``ids``, and how many they are."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        found = [e.ids for at in range(0, len(words), WORDS_AT_ONCE)
+                 for e in self.tokenizer.encode_batch_fast(words[at:at + WORDS_AT_ONCE], add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int32, len(found))
         firsts = len(self.ids) + np.cumsum(sizes) - sizes
         self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(found), np.int32, int(sizes.sum()))])
