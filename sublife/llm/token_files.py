@@ -43,7 +43,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
     ordered = (texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    (ordered.mapInArrow(_encode(model, end), FILE_SCHEMA).write
+    (ordered.mapInArrow(_encode(model, end, path), FILE_SCHEMA).write
      .option("parquet.block.size", ROW_GROUP_BYTES)
      .option("parquet.page.size", PAGE_BYTES)
      .option("parquet.dictionary.page.size", 1 << 20)
@@ -69,9 +69,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             .select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "tokens"))
 
 
-def _encode(model, end: int):
+def _encode(model, end: int, path: str):
     def encode(batches):
-        words = word_encoder(model.value, end)
+        words = word_encoder(model.value, end, path)
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, counts = words.encode(batch.column("text"))
@@ -85,8 +85,8 @@ def _encode(model, end: int):
 
 
 @functools.lru_cache(maxsize=1)
-def word_encoder(model: str, end: int) -> WordEncoder:
-    """The encoder of a tokenizer's JSON text; a Python worker keeps it, and the words it knows, for its next tasks."""
+def word_encoder(model: str, end: int, path: str) -> WordEncoder:
+    """The encoder of a tokenizer's JSON text; a Python worker keeps it, and the words it knows, for all tasks that write to ``path``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(Tokenizer.from_str(model), end)
 
