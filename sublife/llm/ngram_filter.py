@@ -1,14 +1,17 @@
-"""A language model whose counts sit in a log-frequency Bloom filter.
+"""A language model whose counts sit in log-frequency Bloom filters.
 
 Counts are quantised on a logarithmic scale.  An n-gram with level q is in the
 filter as (n-gram, 1) to (n-gram, q); a reader probes rising levels until one is
-missing.  The filter holds all words and the word pairs of frequent words.  Its
-size follows the number of entries up to a fixed bound; beyond that, false
-positives grow, nothing is dropped.
+missing.  One filter holds all words, another all word pairs.  Every shard is as
+large as its entries need, so the rate of false positives does not grow with the
+input.  The pairs' filter goes to the workers in blocks of bounded size, one pass
+over the texts for each.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +23,17 @@ from sublife.llm.words import hash_words, mix
 BASE = 1.3
 BITS_PER_ENTRY = 10
 PROBES = 5
-SHARD_BITS = 1 << 23
-MOST_SHARDS = 256
-#: A word is frequent if it makes at least this share of all tokens, so there are at most so many.
+#: About so many counted n-grams go to one shard.
+SHARD_GRAMS = 1 << 19
+BLOCK_BYTES = 128 << 20
+PAIRS_AT_ONCE = 1 << 21
+#: Words with at least this share of all tokens are counted exactly on the workers, so there are at most so many.
 FREQUENT_WORDS = 1 << 20
-PAIRED_WORDS = 1 << 13
+#: Share of the pair's own probability in the mixture.
+PAIR_WEIGHT = 0.99
 END = np.uint64(0x2545F4914F6CDD1D)
+DEALT = "shard int, grams binary, times binary"
+SCORES = "doc_id long, n_tokens long, n_known long, logs double, score double"
 
 
 def level_of(count: np.ndarray) -> np.ndarray:
@@ -39,29 +47,40 @@ def count_at(level: np.ndarray) -> np.ndarray:
 
 
 class CountFilter:
-    """Approximate counts of 64-bit keys; keys are dealt to shards of equal size."""
+    """Approximate counts of 64-bit keys, for a range of shards; a key's leading bits name its shard."""
+
+    def __init__(self, first: int, shards: list[bytes], shift: int):
+        self.first, self.shift = np.uint64(first), np.uint64(shift)
+        self.sizes = np.array([len(s) for s in shards], np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.bits = np.frombuffer(b"".join(shards), np.uint8)
 
-    def __init__(self, shards: np.ndarray):
-        self.shards = shards
+    def covers(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key's shard is among those held here."""
+        return (keys >> self.shift) - self.first < np.uint64(len(self.sizes))
 
     def level(self, keys: np.ndarray) -> np.ndarray:
         levels, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        shard = (keys % np.uint64(len(self.shards))).astype(np.int64)
+        shard = ((keys >> self.shift) - self.first).astype(np.int64)
+        begins, sizes = self.begins[shard], self.sizes[shard] * 8
+        level = 0
         while len(alive):
+            level += 1
             held = np.ones(len(alive), bool)
-            for place in places(keys[alive], levels[alive] + 1):
-                held &= (self.shards[shard[alive], place >> 3] >> (place & 7) & 1).astype(bool)
-            alive = alive[held]
-            levels[alive] += 1
+            for place in places(keys, level, sizes):
+                held &= (self.bits[begins + (place >> 3)] >> (place & 7) & 1).astype(bool)
+            alive, keys, begins, sizes = alive[held], keys[held], begins[held], sizes[held]
+            levels[alive] = level
         return levels
 
 
-def places(keys: np.ndarray, levels: np.ndarray):
-    """The bits that stand for (key, level) within a shard."""
-    first = mix(keys + levels.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+def places(keys: np.ndarray, level: int, sizes: np.ndarray | int):
+    """The bits that stand for (key, level) within shards of ``sizes`` bits."""
+    first = mix(keys + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
     second = mix(first) | np.uint64(1)
+    sizes = np.asarray(sizes, np.uint64)
     for k in range(PROBES):
-        yield ((first + np.uint64(k) * second) >> np.uint64(20)).astype(np.int64) % SHARD_BITS
+        yield (((first + np.uint64(k) * second) >> np.uint64(32)) * sizes >> np.uint64(32)).astype(np.int64)
 
 
 def _tokens(batches, columns: list[str]):
@@ -85,21 +104,46 @@ def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(3) + right)
 
 
-def _count_pairs(paired):
+def _pairs(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Of each token: the pair that it makes with the one before; a text's first token follows an end."""
+    before = np.roll(tokens, 1)
+    before[starts[:-1]] = END
+    return _pair(before, tokens)
+
+
+def _count_pairs(shift: int):
     def count(batches):
-        known = paired.value
+        waiting, size = [], 0
         for (train,), tokens, starts in _tokens(batches, ["train"]):
-            usable = _within(known, tokens) & np.repeat(train, np.diff(starts))
-            before = np.roll(tokens, 1)
-            before[starts[:-1]] = END
-            held = usable & _within(known, before)
-            pairs, first, counts = np.unique(_pair(before[held], tokens[held]), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs.view(np.int64)), pa.array(before[held][first].view(np.int64)), pa.array(counts)],
-                ["gram", "before", "times"])
+            waiting.append(_pairs(tokens, starts)[np.repeat(train, np.diff(starts))])
+            size += len(waiting[-1])
+            if size >= PAIRS_AT_ONCE:
+                yield _dealt(*np.unique(np.concatenate(waiting), return_counts=True), shift)
+                waiting, size = [], 0
+        if size:
+            yield _dealt(*np.unique(np.concatenate(waiting), return_counts=True), shift)
     return count
 
 
+def _deal_words(shift: int):
+    def deal(batches):
+        for part in batches:
+            words, times = (part.column(c).to_numpy() for c in ("word", "trained"))
+            order = np.argsort(words.view(np.uint64))
+            yield _dealt(words.view(np.uint64)[order], times[order], shift)
+    return deal
+
+
+def _dealt(keys: np.ndarray, times: np.ndarray, shift: int) -> pa.RecordBatch:
+    """Sorted keys and their counts, packed into one row for each shard."""
+    shards = keys >> np.uint64(shift)
+    at = np.flatnonzero(np.diff(shards, prepend=~shards[:1]))
+    ends = pa.py_buffer((np.append(at, len(keys)) * 8).astype(np.int32))
+    grams, times = (pa.Array.from_buffers(pa.binary(), len(at), [None, ends, pa.py_buffer(np.ascontiguousarray(x))])
+                    for x in (keys, times.astype(np.int64)))
+    return pa.RecordBatch.from_arrays([pa.array(shards[at].astype(np.int32)), grams, times], ["shard", "grams", "times"])
+
+
 def _within(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     if not len(known):
         return np.zeros(len(values), bool)
@@ -107,40 +151,55 @@ def _within(known: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 
 def _build_shard(table: pa.Table) -> pa.Table:
-    keys = table.column("gram").to_numpy().view(np.uint64)
-    levels = level_of(table.column("times").to_numpy())
-    bits = np.zeros(SHARD_BITS, bool)
+    keys = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.uint64)
+    times = np.frombuffer(b"".join(table.column("times").to_pylist()), np.int64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    keys, levels = keys[at], level_of(np.add.reduceat(times[order], at))
+    size = 1 + int(levels.sum()) * BITS_PER_ENTRY // 8
+    bits = np.zeros(size * 8, bool)
     for level in range(1, int(levels.max()) + 1):
         keys, levels = keys[levels >= level], levels[levels >= level]
-        for place in places(keys, np.full(len(keys), level)):
+        for place in places(keys, level, size * 8):
             bits[place] = True
-    return pa.table({"shard": table.column("shard")[:1],
+    return pa.table({"shard": table.column("shard")[:1], "size": pa.array([size], pa.int32()),
                      "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
 
-def build_filter(counts: DataFrame) -> CountFilter:
-    """The filter of ``counts`` (gram, times); every shard is filled in a task of its own."""
-    entries = counts.agg(F.sum(1 + F.floor(F.log("times") / float(np.log(BASE)) + 1e-9))).first()[0] or 0
-    shards = min(MOST_SHARDS, 1 + int(entries) * BITS_PER_ENTRY // SHARD_BITS)
-    # An unsigned remainder, as readers take it.
-    shard = F.pmod(F.pmod(F.col("gram"), F.lit(shards)) + F.when(F.col("gram") < 0, 2**64 % shards).otherwise(0), F.lit(shards))
-    filled = (counts.select("gram", "times", shard.cast("int").alias("shard"))
-              .groupBy("shard").applyInArrow(_build_shard, "shard int, bits binary").toArrow())
-    bits = np.zeros((shards, SHARD_BITS // 8), np.uint8)
-    for number, content in zip(filled.column("shard").to_pylist(), filled.column("bits"), strict=True):
-        bits[number] = np.frombuffer(content.as_buffer(), np.uint8)
-    return CountFilter(bits)
+def _shift(grams: int) -> int:
+    """How far to shift a key for its shard, when so many n-grams are counted."""
+    return 64 - max(1, (grams // SHARD_GRAMS).bit_length())
+
+
+def build_filters(dealt: DataFrame, shift: int, most: int | None = None):
+    """The filters of n-grams dealt to shards: one, or several of at most ``most`` bytes or one shard each."""
+    filled = stored(dealt.groupBy("shard").applyInArrow(_build_shard, "shard int, size int, bits binary"), "filter")
+    sizes = np.ones(1 << 64 - shift, np.int64)
+    for row in filled.select("shard", "size").collect():
+        sizes[row["shard"]] = row["size"]
+    first = 0
+    while first < len(sizes):
+        fit = int(np.searchsorted(np.cumsum(sizes[first:]), most, side="right")) if most else len(sizes)
+        last = min(len(sizes), first + max(1, fit))
+        shards = [b"\0"] * (last - first)
+        found = filled.where(F.col("shard").between(first, last - 1)).select("shard", "bits").toArrow()
+        for number, content in zip(found.column("shard").to_pylist(), found.column("bits"), strict=True):
+            shards[number - first] = content.as_buffer()
+        yield CountFilter(first, shards, shift)
+        first = last
 
 
-def scored(docs: DataFrame) -> DataFrame:
+def scored(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Scores of every text of ``docs`` (doc_id, text, train), learned from the rows where ``train`` is true.
 
     A token is a word, or the end of a text; a null text has its end alone.
-    ``score`` is the log10 probability under the filter's model: a word after a
-    frequent one mixes the pair's share with the word's own share, others have
+    ``score`` is the log10 probability under the filters' model: a word after one
+    seen in training mixes the pair's share with the word's own share, others have
     their own share.  ``base_score`` uses exact counts with one added to each.
     Also returns n_tokens, n_known (tokens seen in training) and train_tokens.
-    ``doc_id`` must be unique; a null ``train`` counts as false.
+    ``doc_id`` must be unique; a null ``train`` counts as false.  Workers hold at
+    most ``block_bytes`` of the pairs' filter at once; the scores do not depend on it.
     """
     spark = docs.sparkSession
     docs = texts(docs, F.coalesce("train", F.lit(False)).alias("train"))
@@ -152,18 +211,19 @@ def scored(docs: DataFrame) -> DataFrame:
     keys, exact = frequent.column("word").to_numpy().view(np.uint64), frequent.column("trained").to_numpy()
     order = np.argsort(keys)
     keys, exact = keys[order], exact[order]
-    often = exact * PAIRED_WORDS >= max(tokens, 1)
-    paired = spark.sparkContext.broadcast(keys[often])
-
-    pairs = docs.mapInArrow(_count_pairs(paired), "gram long, before long, times long")
-    pairs = stored(pairs.groupBy("gram", "before").agg(F.sum("times").alias("times")), "pairs")
-    grams = pairs.select("gram", "times").union(counts.where("trained > 0").select("word", "trained"))
-    followed = {r["before"]: r["n"] for r in pairs.groupBy("before").agg(F.sum("times").alias("n")).collect()}
-    shares = np.array([followed.get(int(k), 0) for k in keys[often].view(np.int64)]) / np.maximum(exact[often], 1)
-    model = spark.sparkContext.broadcast((build_filter(grams), keys[often], shares, tokens, distinct))
     table = spark.sparkContext.broadcast((keys, exact))
 
-    own = docs.mapInArrow(_score(model, table), "doc_id long, n_tokens long, n_known long, logs double, score double")
+    shift = _shift(distinct)
+    dealt = counts.where("trained > 0").select("word", "trained").mapInArrow(_deal_words(shift), DEALT)
+    model = spark.sparkContext.broadcast((*build_filters(dealt, shift), tokens, distinct))
+    shift = _shift(tokens)
+    parts = []
+    for block in build_filters(docs.mapInArrow(_count_pairs(shift), DEALT), shift, block_bytes):
+        pairs = spark.sparkContext.broadcast(block)
+        parts.append(stored(docs.mapInArrow(_score(model, pairs, None if parts else table), SCORES), "scores"))
+        pairs.destroy()
+    own = parts[0] if len(parts) == 1 else reduce(DataFrame.union, parts).groupBy("doc_id").agg(
+        *(F.sum(c).alias(c) for c in parts[0].columns[1:]))
     rare = docs.mapInArrow(_rare_words(table), "doc_id long, word long, times long").join(counts, "word")
     rare = rare.groupBy("doc_id").agg(F.sum(F.col("times") * F.log10(F.col("trained") + 1)).alias("rare_logs"),
                                       F.sum(F.when(F.col("trained") > 0, F.col("times")).otherwise(0)).alias("rare_known"))
@@ -191,32 +251,32 @@ def _rare_words(table):
     return rare
 
 
-def _score(model, table):
+def _score(model, block, table):
+    """Sums over the tokens whose pairs are in ``block``; with ``table``, also those that need no pairs."""
     def score(batches):
-        counts, paired, shares, total, distinct = model.value
-        keys, exact = table.value
+        singles, total, distinct = model.value
         for (ids,), tokens, starts in _tokens(batches, ["doc_id"]):
             words, which = np.unique(tokens, return_inverse=True)
-            count = count_at(counts.level(words))
-            own = (count + 1) / (total + distinct + 1)
+            count = count_at(singles.level(words))
             before = np.roll(which, 1)
             before[starts[:-1]] = np.searchsorted(words, END)
-            chance = own[which]
-            known = _within(paired, words)
-            held = np.flatnonzero(known[before])
-            share = np.zeros(len(words))
-            share[known] = shares[np.searchsorted(paired, words[known])]
-            chance[held] *= 1 - np.minimum(share[before[held]], 0.99)
-            both = held[known[which[held]]]
-            pairs, pair = np.unique(_pair(words[before[both]], words[which[both]]), return_inverse=True)
-            seen = count_at(counts.level(pairs))[pair]
-            chance[both] += 0.99 * seen / np.maximum(count[before[both]], seen)
-            at = np.minimum(np.searchsorted(keys, words), max(len(keys) - 1, 0))
-            trained = np.where(keys[at] == words, exact[at], 0) if len(keys) else np.zeros(len(words))
-            sums = [np.add.reduceat(x, starts[:-1]) for x in (
-                (trained > 0).astype(np.int64)[which], np.log10(trained + 1.0)[which], np.log10(np.minimum(chance, 1.0)))]
+            pairs = _pairs(tokens, starts)
+            here = np.flatnonzero(block.value.covers(pairs))
+            pairs, pair = np.unique(pairs[here], return_inverse=True)
+            seen, base = count_at(block.value.level(pairs))[pair], count[before[here]]
+            own = ((count + 1) / (total + distinct + 1))[which[here]]
+            mixed = (1 - PAIR_WEIGHT) * own + PAIR_WEIGHT * seen / np.maximum(np.maximum(base, seen), 1)
+            logs = np.zeros(len(tokens))
+            logs[here] = np.log10(np.minimum(np.where(base > 0, mixed, own), 1.0))
+            sums = [np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64), np.zeros(len(ids))]
+            if table:
+                keys, exact = table.value
+                at = np.minimum(np.searchsorted(keys, words), max(len(keys) - 1, 0))
+                trained = np.where(keys[at] == words, exact[at], 0) if len(keys) else np.zeros(len(words))
+                sums = [np.diff(starts), np.add.reduceat((trained > 0).astype(np.int64)[which], starts[:-1]),
+                        np.add.reduceat(np.log10(trained + 1.0)[which], starts[:-1])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(np.diff(starts)), *map(pa.array, sums)],
+                [pa.array(ids, pa.int64()), *map(pa.array, sums), pa.array(np.add.reduceat(logs, starts[:-1]))],
                 ["doc_id", "n_tokens", "n_known", "logs", "score"])
     return score
 
