@@ -69,26 +69,23 @@ def _without(text: Column, characters: str) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a window of three which occurs twice or more.
 
-    Each window becomes one number, its hash times the word count plus its
-    position.  After sorting, equal windows are neighbours.
+    Each window becomes its 64-bit hash and its position.  After sorting, equal
+    windows are neighbours.
     """
-    n = F.size(words).cast("long")
-    cells = F.floor(F.lit(2**62) / n).cast("long")
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.pmod(
-        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)), cells) * n + i)
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(
+        F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("hash"), i.alias("at")))
 
     def repeated(ordered: Column) -> Column:
-        found = F.filter(ordered, lambda x, i: _equal(x - x % n, F.get(ordered, i - 1), n)
-                         | _equal(x - x % n, F.get(ordered, i + 1), n))
+        found = F.filter(ordered, lambda x, i: _equal(x, F.get(ordered, i - 1)) | _equal(x, F.get(ordered, i + 1)))
         return F.size(F.array_distinct(F.flatten(F.transform(
-            found, lambda x: F.array(x % n, x % n + 1, x % n + 2)))))
+            found, lambda x: F.array(x["at"], x["at"] + 1, x["at"] + 2)))))
 
     counted = F.transform(F.array(F.sort_array(windows)), repeated)
-    return F.when(n >= 3, F.get(counted, F.lit(0))).otherwise(0).cast("long")
+    return F.when(F.size(words) >= 3, F.get(counted, F.lit(0))).otherwise(0).cast("long")
 
 
-def _equal(window: Column, other: Column, n: Column) -> Column:
-    return F.coalesce(window == other - other % n, F.lit(False))
+def _equal(window: Column, other: Column) -> Column:
+    return F.coalesce(window["hash"] == other["hash"], F.lit(False))
 
 
 def kept(failed: Column, policy: str) -> Column:
