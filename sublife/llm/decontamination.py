@@ -5,8 +5,10 @@ the current word and then stays or moves on, by a random bit that depends on
 the step and the word.  Sequences at a small edit distance often give embeddings
 at a small Hamming distance, so equal samples of a few coordinates reveal
 candidates.  Documents are walked from every word; a benchmark item is entered
-from each of its words, so every intact part of it can be found.  Candidates are
-verified by the exact edit distance between the item and an item-sized window.
+from each of its words.  Walks can run past the end of a short item, so such items
+are cut into one part more than they may have edits: one part is then intact in
+every copy, and is looked up as it is.  Candidates are verified by the exact edit
+distance between the item and an item-sized window.
 """
 
 from __future__ import annotations
@@ -45,16 +47,16 @@ def leaks(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.25) -> Dat
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).where("text is not null")
-        index = docs.sparkSession.sparkContext.broadcast(Index(part.distinct().toArrow()))
+        index = docs.sparkSession.sparkContext.broadcast(Index(part.distinct().toArrow(), tolerance))
         hits = docs.mapInArrow(_search(index, tolerance), RESULT)
         found = hits if found is None else found.union(hits)
     return found
 
 
 class Index:
-    """Sampled walk coordinates of benchmark items, from every word of each."""
+    """Sampled walk coordinates of benchmark items, from every word of each, and the parts of short items."""
 
-    def __init__(self, items: pa.Table):
+    def __init__(self, items: pa.Table, tolerance: float):
         items = items.sort_by("item_id").combine_chunks()
         words, starts = hash_words(items.column("text").combine_chunks() if len(items) else pa.array([], pa.string()))
         long = [(i, a, b) for i, a, b in zip(items.column("item_id").to_pylist(), starts[:-1], starts[1:], strict=True)
@@ -69,12 +71,29 @@ class Index:
             sampled = coordinates(seed)
             levels, keys = [], None
             for keys, ended in walk(padded, positions, seed, sampled):
-                # An item that ends within the walk is found by the coordinates it has.
+                # A walk that reaches the item's end is left out; an item of STEPS words has a whole one from its first word.
                 levels.append((np.unique(keys[~ended]), ended))
             order = np.argsort(keys, kind="stable") if long else np.empty(0, np.int64)
             whole = order[~levels[-1][1][order]] if long else order
             self.repeats.append(([x for x, _ in levels], keys[whole] if long else np.empty(0, np.uint64),
                                  owners[whole], places[whole]))
+        parts: dict[int, list[tuple[int, int, int]]] = {}
+        for number, item in enumerate(self.items):
+            if len(item) < STEPS:
+                cuts = np.linspace(0, len(item), min(len(item), int(tolerance * len(item)) + 1) + 1).astype(int)
+                for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                    parts.setdefault(int(b - a), []).append((int(runs(item[a:b], b - a)[0]), number, int(a)))
+        #: By length: the hashes of parts in order, their items and where they begin.
+        self.parts = {length: tuple(np.array(x, t) for x, t in zip(zip(*sorted(found), strict=True), (np.uint64, int, int), strict=True))
+                      for length, found in parts.items()}
+
+
+def runs(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each position that has so many."""
+    keys = words
+    for k in range(1, length):
+        keys = mix(keys[:-1] * np.uint64(3) + words[k:])
+    return keys
 
 
 def pad(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,8 +139,12 @@ def find(documents: list[np.ndarray], index: Index, tolerance: float):
     padded, positions = pad(documents)
     begins = np.concatenate([[0], np.cumsum([len(d) + 1 for d in documents])])
     candidates = set()
-    for seed, (levels, keys, owners, places) in enumerate(index.repeats):
-        for k, item, place in zip(*_matches(padded, positions, seed, levels, keys, owners, places), strict=True):
+    matches = [_matches(padded, positions, seed, *walks) for seed, walks in enumerate(index.repeats)]
+    for length, parts in index.parts.items():
+        keys = runs(padded, length)
+        matches.append(_entries(np.arange(len(keys)), keys, *parts))
+    for found in matches:
+        for k, item, place in zip(*found, strict=True):
             d = int(np.searchsorted(begins, k, side="right")) - 1
             candidates.add((d, int(item), int(k - begins[d] - place)))
     best: dict[tuple[int, int], tuple[int, int]] = {}
@@ -157,6 +180,11 @@ def _matches(words, at, seed, levels, keys, owners, places):
             level += 1
         moves = (mix(now + np.uint64(seed + 1)) >> np.uint64(step)) & np.uint64(1)
         at = at + (moves.astype(np.int64) & (now != PAD))
+    return _entries(start, samples, keys, owners, places)
+
+
+def _entries(start, samples, keys, owners, places):
+    """Each start with every entry of the sorted ``keys`` that equals its sample."""
     first, last = np.searchsorted(keys, samples), np.searchsorted(keys, samples, side="right")
     counts = last - first
     entry = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(first, counts)

@@ -113,3 +113,15 @@ def test_edit_distance_of_the_best_part():
     assert edit_distance(a, np.concatenate([[50, 51], a, [52]]).astype(np.uint64)) == 0
     assert edit_distance(a, np.array([9, 1, 2, 3, 5, 6, 7], np.uint64)) == 1
     assert edit_distance(a, np.empty(0, np.uint64)) == 7
+
+
+def test_short_items_are_found(spark):
+    items = [(i, " ".join(f"q{i}x{k}" for k in range(5 + i % 7))) for i in range(140)]
+    docs = []
+    for i, text in items:
+        words = text.split()
+        docs.append((i, f"before it {text} and after"))
+        words[i % len(words)] = "other"
+        docs.append((1000 + i, f"before it {' '.join(words)} and after"))
+    found = leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(i + 1000 * edits, i, edits) for i, _ in items for edits in (0, 1)}
