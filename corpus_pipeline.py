@@ -26,15 +26,21 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates: sets of 5-word n-grams at least 80 % alike."""
-    groups = similar_documents(docs, n=5, percent=80)
-    return _without(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    """The first document of each group of near duplicates: sets of 5-word n-grams at least 80 % alike.
+
+    Rows that repeat both doc_id and text count once.  Different texts under one
+    doc_id, or without any, are documents of their own and keep their doc_id.
+    """
+    keyed = _keyed(docs)
+    groups = similar_documents(keyed.select(F.col("key").alias("doc_id"), "text"), n=5, percent=80)
+    return _without(keyed, groups.where("doc_id <> component_id")).select(*docs.columns)
 
 
 def unseen_by_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no item of ``benchmark``."""
-    found = leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.select("doc_id").distinct())
+    """Documents that hold no item of ``benchmark``; repeated, shared and missing ids count as in ``one_of_each``."""
+    keyed = _keyed(docs)
+    found = leaks(keyed.select(F.col("key").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(keyed, found.select("doc_id").distinct()).select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +53,27 @@ def sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(sent_if_small(stored(ids, "removed")), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """One row for each doc_id and text, with a ``key`` of its own.
+
+    The key is doc_id.  Further texts under the same doc_id, and texts without
+    one, get a hash of both from 2**62 on, so they usually come last in a group.
+    """
+    content = F.xxhash64("text")
+    shared = stored(docs.groupBy("doc_id").agg(F.count("*").alias("n"), F.min(content).alias("first_text"))
+                    .where("n > 1 or doc_id is null").select("doc_id", "first_text"), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("key", F.col("doc_id"))
+    made = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(2**62)
+    keyed = docs.join(sent_if_small(shared), "doc_id", "left").withColumn(
+        "key", F.when(F.col("doc_id").isNull() | (content != F.col("first_text")), made).otherwise(F.col("doc_id")))
+    several = F.col("doc_id").isNull() | F.col("first_text").isNotNull()
+    return keyed.where(~several).union(keyed.where(several).dropDuplicates(["key"])).drop("first_text")
+
+
+def _without(keyed: DataFrame, found: DataFrame) -> DataFrame:
+    removed = stored(found.select(F.col("doc_id").alias("key")), "removed")
+    return keyed.join(sent_if_small(removed), "key", "left_anti")
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from sublife.llm import set_join
 from sublife.llm.components import connected_components
 from sublife.llm.decontamination import edit_distance, leaks
@@ -125,3 +126,14 @@ def test_short_items_are_found(spark):
         docs.append((1000 + i, f"before it {' '.join(words)} and after"))
     found = leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(i + 1000 * edits, i, edits) for i, _ in items for edits in (0, 1)}
+
+
+def test_repeated_shared_and_missing_ids(spark, tmp_path):
+    a, b, c, d, e = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcde")
+    rows = [(1, a), (1, a), (2, a + " more"), (3, b), (4, b), (4, c), (None, d), (None, d), (None, a), (None, e), (5, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    left = corpus_pipeline.one_of_each(spark, docs, "")
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, [(1, a), (3, b), (4, c), (None, d), (None, e), (5, None)]))
+    spark.createDataFrame([(1, d)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.unseen_by_benchmark(spark, docs.where("text is null or doc_id is null"), str(tmp_path))
+    assert {r.text for r in clean.collect()} == {None, a, e}
