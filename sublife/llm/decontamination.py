@@ -24,7 +24,8 @@ from sublife.llm.words import hash_words, mix
 REPEATS = 2
 STEPS = 12
 SAMPLED = 5
-LEAST_WORDS = 5
+#: Shorter items identify nothing once edited, so only their exact word sequence counts.
+LEAST_EDITED_WORDS = 5
 BLOCK_CHARACTERS = 16 << 20
 RESULT = "doc_id long, item_id long, distance long, item_words long, start_word long"
 PAD = np.uint64(0)
@@ -36,9 +37,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.25) -> Dat
     ``distance`` is the least number of word edits that turn the item (item_id,
     text) into a part of the document (doc_id, text), at most ``tolerance`` of
     its words; ``start_word`` is about where that part begins.  Letters A-Z match
-    a-z.  Null texts hold nothing, and items under five words identify nothing.
-    Repeated document rows repeat their findings.  The benchmark is sent to the
-    workers in blocks of bounded size, one pass over the documents for each.
+    a-z.  Items under five words must occur without an edit; leave items out of
+    ``benchmark`` that are too common to identify anything.  Null texts and items
+    without words hold nothing.  Repeated document rows repeat their findings, and
+    a null doc_id stays null.  The benchmark is sent to the workers in blocks of
+    bounded size, one pass over the documents for each.
     """
     docs = texts(docs)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
@@ -59,12 +62,12 @@ class Index:
     def __init__(self, items: pa.Table, tolerance: float):
         items = items.sort_by("item_id").combine_chunks()
         words, starts = hash_words(items.column("text").combine_chunks() if len(items) else pa.array([], pa.string()))
-        long = [(i, a, b) for i, a, b in zip(items.column("item_id").to_pylist(), starts[:-1], starts[1:], strict=True)
-                if b - a >= LEAST_WORDS]
-        self.ids = [i for i, _, _ in long]
-        self.items = [words[a:b] for _, a, b in long]
-        owners = np.repeat(np.arange(len(long)), [b - a for _, a, b in long])
-        places = np.concatenate([np.arange(b - a) for _, a, b in long]) if long else np.empty(0, np.int64)
+        listed = [(i, a, b) for i, a, b in zip(items.column("item_id").to_pylist(), starts[:-1], starts[1:], strict=True)
+                if b > a]
+        self.ids = [i for i, _, _ in listed]
+        self.items = [words[a:b] for _, a, b in listed]
+        owners = np.repeat(np.arange(len(listed)), [b - a for _, a, b in listed])
+        places = np.concatenate([np.arange(b - a) for _, a, b in listed]) if listed else np.empty(0, np.int64)
         padded, positions = pad(self.items)
         self.repeats = []
         for seed in range(REPEATS):
@@ -73,14 +76,14 @@ class Index:
             for keys, ended in walk(padded, positions, seed, sampled):
                 # A walk that reaches the item's end is left out; an item of STEPS words has a whole one from its first word.
                 levels.append((np.unique(keys[~ended]), ended))
-            order = np.argsort(keys, kind="stable") if long else np.empty(0, np.int64)
-            whole = order[~levels[-1][1][order]] if long else order
-            self.repeats.append(([x for x, _ in levels], keys[whole] if long else np.empty(0, np.uint64),
+            order = np.argsort(keys, kind="stable") if listed else np.empty(0, np.int64)
+            whole = order[~levels[-1][1][order]] if listed else order
+            self.repeats.append(([x for x, _ in levels], keys[whole] if listed else np.empty(0, np.uint64),
                                  owners[whole], places[whole]))
         parts: dict[int, list[tuple[int, int, int]]] = {}
         for number, item in enumerate(self.items):
             if len(item) < STEPS:
-                cuts = np.linspace(0, len(item), min(len(item), int(tolerance * len(item)) + 1) + 1).astype(int)
+                cuts = np.linspace(0, len(item), min(len(item), allowed_edits(item, tolerance) + 1) + 1).astype(int)
                 for a, b in zip(cuts[:-1], cuts[1:], strict=True):
                     parts.setdefault(int(b - a), []).append((int(runs(item[a:b], b - a)[0]), number, int(a)))
         #: By length: the hashes of parts in order, their items and where they begin.
@@ -88,6 +91,11 @@ class Index:
                       for length, found in parts.items()}
 
 
+def allowed_edits(item: np.ndarray, tolerance: float) -> int:
+    """How many words of the item may differ."""
+    return int(tolerance * len(item)) if len(item) >= LEAST_EDITED_WORDS else 0
+
+
 def runs(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from each position that has so many."""
     keys = words
@@ -125,9 +133,9 @@ def _search(index, tolerance: float):
     def search(batches):
         for batch in batches:
             words, starts = hash_words(batch.column("text"))
-            ids = batch.column("doc_id").to_numpy()
+            ids = batch.column("doc_id").to_pylist()
             documents = [words[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
-            rows = [(int(ids[d]), *rest) for d, *rest in find(documents, index.value, tolerance)]
+            rows = [(ids[d], *rest) for d, *rest in find(documents, index.value, tolerance)]
             columns = list(zip(*rows, strict=True)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                              ["doc_id", "item_id", "distance", "item_words", "start_word"])
@@ -151,7 +159,9 @@ def find(documents: list[np.ndarray], index: Index, tolerance: float):
     verified: dict[tuple[int, int], int] = {}
     for d, item, start in sorted(candidates):
         words = index.items[item]
-        slack = int(tolerance * len(words))
+        slack = allowed_edits(words, tolerance)
+        if best.get((d, item), (1, 0))[0] == 0:
+            continue
         if (d, item) in verified and start - verified[d, item] <= slack // 2:
             continue  # the window of the last one, widened by the slack, covers this start
         verified[d, item] = start

@@ -10,7 +10,8 @@ threshold.  The result is exact.
    leave here without their full sets ever being moved.
 3. The n-grams of the remaining classes get a global order, rarest first.
    Linked classes must share one of their first few n-grams, which gathers them
-   into candidate groups.
+   into candidate groups.  A long chain of neighbours would be one such group; it
+   is compared by single common n-grams instead where that takes fewer pairs.
 4. In each group the global order is cut into fragments.  The overlaps of all
    pairs are counted in each fragment separately and summed per pair.  Groups of
    any size are dealt out as pairs of bounded blocks.
@@ -46,8 +47,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     suspects = stored(_suspects(heads, classes, percent), "suspects")
     sets = stored(docs.join(sent_if_small(suspects), docs.doc_id == suspects.first_id, "left_semi")
                   .mapInArrow(_sets(n), "doc_id long, n long, grams array<long>"), "sets")
-    groups = connected_components(_candidates(sets, percent))
-    merged = connected_components(_links(sets, groups, percent))
+    merged = connected_components(_links(sets, _dealt(_groups(_rare_grams(sets, percent))), percent))
     named = (classes.join(merged, classes.first_id == merged.node, "left")
              .select("class", "n", F.coalesce("component", "first_id").alias("component_id")))
     return (heads.select("doc_id", "n", "class").join(named, ["class", "n"], "left")
@@ -101,31 +101,59 @@ def _suspects(heads: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
             .join(classes, ["class", "n"]).where(F.col("found") >= least * F.col("copies")).select("first_id"))
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) that connect all sets which may link: those with a common n-gram among their rarest."""
+def _rare_grams(sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, gram): the rarest n-grams of each set, of which linked sets have one in common."""
     grams = sets.select("doc_id", "n", F.explode("grams").alias("gram"))
     counts = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
     ranked = (grams.join(counts, "gram").groupBy("doc_id", "n")
               .agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("common")))
     # N-grams of one set alone come first in the order, so they use up the prefix.
     left = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("common"))
-    rare = stored(ranked.where(left > 0).select(
+    return stored(ranked.where(left > 0).select(
         "doc_id", F.explode(F.slice("common.gram", F.lit(1), left.cast("int"))).alias("gram")), "rare")
-    hubs = rare.groupBy("gram").agg(F.min("doc_id").alias("hub"))
-    return rare.join(hubs, "gram").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Edges (a, b) between sets that the links inside their candidate group connect."""
-    sizes = groups.groupBy("component").agg(F.count("*").alias("members")).where("members > 1")
-    blocks = F.ceil(F.col("members") / BLOCK_CLASSES)
-    placed = (groups.join(sizes, "component").join(sets, F.col("node") == F.col("doc_id"))
-              .withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
+def _groups(rare: DataFrame) -> DataFrame:
+    """(component, gram, doc_id, members): groups such that any two sets with a common rare n-gram share one.
+
+    A group is a connected component of such sets (``gram`` is 0), or, where this
+    makes fewer pairs, the sets of one n-gram within a component of several blocks.
+    """
+    hubs = rare.groupBy("gram").agg(F.min("doc_id").alias("hub"))
+    edges = rare.join(hubs, "gram").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
+    found = connected_components(edges)
+    sizes = stored(found.groupBy("component").agg(F.count("*").alias("members")).where("members > 1"), "sizes")
+    found = found.join(sizes, "component").select("component", F.lit(0).cast("long").alias("gram"),
+                                                  F.col("node").alias("doc_id"), "members")
+    large = F.col("members") > BLOCK_CLASSES
+    if sizes.where(large).isEmpty():
+        return found
+    posts = stored(found.where(large).drop("gram").join(rare, "doc_id"), "posts")
+    marks = [F.bit_xor(F.xxhash64(F.lit(seed), "doc_id")).alias(f"mark{seed}") for seed in (1, 2)]
+    sharing = posts.groupBy("component", "members", "gram").agg(F.count("*").alias("sharing"), *marks).where("sharing > 1")
+    # Many n-grams are common to exactly the same sets; one of them is enough.
+    sharing = sharing.groupBy("component", "members", "sharing", "mark1", "mark2").agg(F.min("gram").alias("gram"))
+    pairs = sharing.groupBy("component", "members").agg(F.sum(F.col("sharing").cast("double") ** 2).alias("pairs"))
+    split = stored(pairs.where(F.col("pairs") < F.col("members").cast("double") ** 2).select("component"), "split")
+    single = sharing.join(split, "component").select("component", "gram", "sharing")
+    return found.join(split, "component", "left_anti").union(
+        posts.join(single, ["component", "gram"]).select("component", "gram", "doc_id", "sharing"))
+
+
+def _dealt(groups: DataFrame) -> DataFrame:
+    """(component, gram, low, high, doc_id): each group as pairs of blocks of about ``BLOCK_CLASSES`` sets."""
+    placed = (groups.withColumn("blocks", F.ceil(F.col("members") / BLOCK_CLASSES))
+              .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")))
     # Each block meets every other once; a single block meets itself.
     dealt = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    return (dealt.select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                         "doc_id", "grams")
-            .groupBy("component", "low", "high").applyInArrow(_overlaps(percent), "a long, b long"))
+    return dealt.select("component", "gram", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                        "doc_id")
+
+
+def _links(sets: DataFrame, dealt: DataFrame, percent: int) -> DataFrame:
+    """Edges (a, b) between sets that the links inside their pair of blocks connect."""
+    return (dealt.join(sets.select("doc_id", "grams"), "doc_id").groupBy("component", "gram", "low", "high")
+            .applyInArrow(_overlaps(percent), "a long, b long"))
 
 
 def _overlaps(percent: int):

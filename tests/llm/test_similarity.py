@@ -73,6 +73,21 @@ def test_components_equal_brute_force(spark, n, percent, monkeypatch):
     assert got == brute_components(rows, n, percent)
 
 
+def test_chains_need_pairs_in_proportion_to_their_length(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "BLOCK_CLASSES", 16)
+    work = []
+    for length in (150, 300):
+        rows = [(i, " ".join(f"w{k}" for k in range(8 * i, 8 * i + 100))) for i in range(length)]
+        rows += [(5000 + i, " ".join(f"x{k}" for k in range(90) if k != 2 * i)) for i in range(40)]
+        docs = spark.createDataFrame(rows, SCHEMA)
+        got = {r.doc_id: r.component_id for r in similar_documents(docs).collect()}
+        assert got == {d: 0 if d < 5000 else 5000 for d, _ in rows}
+        chain = docs.where("doc_id < 5000").mapInArrow(set_join._sets(5), "doc_id long, n long, grams array<long>")
+        dealt = set_join._dealt(set_join._groups(set_join._rare_grams(chain, 80)))
+        work.append(dealt.select("component", "gram", "low", "high").distinct().count())
+    assert work[1] < 2.5 * work[0]
+
+
 def test_no_documents(spark):
     assert similar_documents(spark.createDataFrame([], SCHEMA)).count() == 0
 
@@ -101,7 +116,7 @@ def test_edited_benchmark_items_are_found(spark):
         docs.append((i, f"{made_text(rng, 80)} {edited(rng, text, size // 10).upper()} {made_text(rng, 30)}"))
         planted.add((i, i))
     docs += [(100 + i, made_text(rng, 200)) for i in range(60)] + [(500, None), (501, ""), (502, items[0][1])]
-    benchmark = spark.createDataFrame([*items, (99, None), (98, "ba1 do2")], "item_id long, text string")
+    benchmark = spark.createDataFrame([*items, (99, None), (98, "ba1 absent")], "item_id long, text string")
     rows = leaks(spark.createDataFrame(docs, SCHEMA), benchmark).collect()
     found = {(r.doc_id, r.item_id) for r in rows}
     assert (502, 0) in found and found - {(502, 0)} <= planted
@@ -128,6 +143,30 @@ def test_short_items_are_found(spark):
     assert {(r.doc_id, r.item_id, r.distance) for r in found} == {(i + 1000 * edits, i, edits) for i, _ in items for edits in (0, 1)}
 
 
+def test_items_of_few_words_are_found_unedited(spark):
+    items = [(1, "Xylo"), (2, "xylo phone"), (3, "one two three four"), (4, ""), (5, None)]
+    docs = [(1, "a XYLO b"), (None, "the xylo phone rings, xylo phone"), (3, "one two three five four"), (4, "one two three four"), (5, None)]
+    found = leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.item_id, r.distance) for r in found) == [(0, 1, 0), (0, 2, 0), (1, 1, 0), (4, 3, 0)]
+
+
+def test_leaks_equal_a_search_of_every_window(spark):
+    rng = random.Random(8)
+    words = "ba do ki lu ma".split()
+    items = [(i, " ".join(rng.choice(words) + str(rng.randrange(6)) for _ in range(rng.randrange(1, 12)))) for i in range(40)]
+    docs = [(i, " ".join(rng.choice(words) + str(rng.randrange(6)) for _ in range(rng.randrange(60)))) for i in range(40)]
+    docs += [(100 + i, f"{edited(rng, text, 1)} end") for i, text in items if len(text.split()) > 1]
+    want = set()
+    for doc, text in docs:
+        for item, wanted in items:
+            a, b = (np.array([hash(w) % 2**63 for w in t.split()], np.uint64) for t in (wanted, text))
+            distance = edit_distance(a, b)
+            if distance <= (len(a) // 4 if len(a) >= 5 else 0):
+                want.add((doc, item, distance))
+    found = leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.distance) for r in found} == want
+
+
 def test_repeated_shared_and_missing_ids(spark, tmp_path):
     a, b, c, d, e = (" ".join(f"{name}{k}" for k in range(40)) for name in "abcde")
     rows = [(1, a), (1, a), (2, a + " more"), (3, b), (4, b), (4, c), (None, d), (None, d), (None, a), (None, e), (5, None)]
