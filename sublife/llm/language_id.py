@@ -76,7 +76,9 @@ def language(text: Column, dictionaries: dict[str, bytes]) -> Column:
             yield pa.StructArray.from_arrays(
                 [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.float64()),
                  pa.array(rejected, pa.bool_())], ["lang_pred", "score", "rejected"])
-    return F.arrow_udf(classify, "lang_pred string, score double, rejected boolean")(text)
+    # Called nondeterministic so that Spark evaluates it once per text, however many fields are used.
+    found = F.arrow_udf(classify, "lang_pred string, score double, rejected boolean").asNondeterministic()
+    return found(text)
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
