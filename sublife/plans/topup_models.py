@@ -1,10 +1,9 @@
 """Top-up model: training, daily scoring, validation, backfill and backtests.
 
-The daily job is one lazy plan (features -> model transform -> partitioned
-write).  Scores are written with dynamic partition overwrite on
-(score_date, model_version), so a rerun replaces its day.  The backfill
-records finished days in a small progress table on shared storage and
-resumes from the first day not recorded.
+The daily job is one plan (features -> model transform -> write).  Each day's
+scores are published whole under (score_date, model_version), so a rerun replaces
+its day, parallel runs do not disturb each other, and the backfill resumes with
+the days that are not there yet.
 """
 
 from __future__ import annotations
@@ -15,14 +14,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.calendar import date_lit, period_of, shift_day, ts_lit
+from ..functions.calendar import date_lit, month_key, shift_day, ts_lit
 from ..ml.models import (confusion_cell, confusion_counts, feature_importance, load_model,
                          model_path, newest_model, save_model, score, train_forest)
 from ..ml.sampling import holdout_split, oversample_minority
 from ..operators.joins import day_bucket_join
 from ..operators.windows import latest
 from ..session import table_path
-from ..sources.sinks import append_table, overwrite_partitions
+from ..sources.published import publish_each, published, read_published
 from ..sources.tables import Tables
 from .reports import unique_topups
 from .topups import FEATURES, topup_feature_table
@@ -35,8 +34,8 @@ DEFAULT_VERSION = "v1"
 FAMILY = "topup"
 SCORE_SCHEMA = ("subscriber_id long, period int, score_date date, prediction int, probability int, "
                 "last_amount decimal(18,2), model_version string, cycle int, days_expired int")
-SCORE_COLUMNS = [c.split()[0] for c in SCORE_SCHEMA.split(", ")]
-PROGRESS_SCHEMA = "score_date date, model_version string"
+#: Days that one pass over the tables scores.
+DAYS_AT_ONCE = 16
 
 
 # ---- training ---------------------------------------------------------------------
@@ -77,69 +76,55 @@ def _model_folder(t: Tables, version: str, models_dir: str | None) -> str:
     return model_path(t.spark, t.own_name(FAMILY), version, models_dir)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
 # ---- scoring ----------------------------------------------------------------------
 
-def score_day(t: Tables, model_path_: str, as_of, version: str) -> DataFrame:
-    """Today's cycle lines scored by a saved model, in the score-history layout."""
-    feats = topup_feature_table(t, [as_of], labelled=False)
+def score_days(t: Tables, model_path_: str, days: Sequence, version: str) -> DataFrame:
+    """The cycle lines of each day scored by a saved model, in the score-history layout."""
+    feats = topup_feature_table(t, days, labelled=False)
     scored = score(load_model(model_path_), feats, FEATURES)
-    return scored.select("subscriber_id", F.lit(period_of(as_of)).cast("int").alias("period"),
+    return scored.select("subscriber_id", month_key("score_date").alias("period"),
                          "score_date", "prediction", "probability", "last_amount",
                          F.lit(version).alias("model_version"), "cycle", "days_expired")
 
 
-def write_scores(scores: DataFrame, path: str, days: Sequence, version: str) -> DataFrame:
-    written = F.col("score_date").isin([date_lit(d) for d in days]) & (F.col("model_version") == version)
-    return overwrite_partitions(scores, path, ["score_date", "model_version"], written)
+def _slice(day, version: str) -> str:
+    """The name under which a day's scores are published."""
+    return f"{day}.{version}"
+
+
+def _publish_days(t: Tables, model_path_: str, days: Sequence, version: str, path: str) -> None:
+    """Score several days in one pass and publish each one whole."""
+    name = F.concat(F.col("score_date").cast("string"), F.lit(f".{version}"))
+    publish_each(score_days(t, model_path_, days, version), path, name, [_slice(d, version) for d in days])
 
 
 def daily_topup_scores(t: Tables, as_of, version: str, out_dir: str | None = None,
                        models_dir: str | None = None) -> DataFrame:
     """Score day ``as_of`` with model ``version`` and replace that day in the score table."""
-    path = ensure_topup_model(t, version, models_dir=models_dir)
-    scores = score_day(t, path, as_of, version)
-    return write_scores(scores, table_path(t.spark, t.own_name("topup_scores"), out_dir), [as_of], version)
+    model, day = ensure_topup_model(t, version, models_dir=models_dir), _as_date(as_of)
+    path = table_path(t.spark, t.own_name("topup_scores"), out_dir)
+    _publish_days(t, model, [day], version, path)
+    return read_published(t.spark, path, SCORE_SCHEMA, [_slice(day, version)])
 
 
 def scoring_backfill(t: Tables, first_day, last_day, version: str, out_dir: str | None = None,
                      models_dir: str | None = None, stop_after: int | None = None) -> DataFrame:
     """Score every day of [first_day, last_day] once, resuming after a stop.
 
-    Finished days are appended to a progress table after their partition is
-    written; a restart skips recorded days and rewrites (overwrites) any day
-    that was being written when the run stopped.  ``stop_after`` ends the run
-    after that many newly scored days (to exercise resuming).
+    A day is finished when its scores are published, so a restart takes up the
+    days that are still missing, ``DAYS_AT_ONCE`` in one pass.  Several runs may
+    work on one table at once.  ``stop_after`` ends the run after that many newly
+    scored days.
     """
-    spark = t.spark
-    scores_path = table_path(spark, t.own_name("topup_scores"), out_dir)
-    progress_path = table_path(spark, t.own_name("topup_scores_progress"), out_dir)
-    done = set()
-    if _exists(spark, progress_path):
-        done = {(r["score_date"], r["model_version"]) for r in
-                spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).where(F.col("model_version") == version).collect()}
-    day, scored = _as_date(first_day), 0
-    if day > _as_date(last_day):
-        return spark.createDataFrame([], SCORE_SCHEMA)
-    path = ensure_topup_model(t, version, models_dir=models_dir)
-    days = []
-    while day <= _as_date(last_day):
-        days.append(day)
-        if (day, version) not in done and (stop_after is None or scored < stop_after):
-            write_scores(score_day(t, path, day, version), scores_path, [day], version)
-            append_table(spark.createDataFrame([(day, version)], PROGRESS_SCHEMA),
-                         progress_path)
-            scored += 1
-        day = shift_day(day, 1)
-    back = spark.read.schema(SCORE_SCHEMA).parquet(scores_path).select(*SCORE_COLUMNS)
-    return back.where(F.col("score_date").isin([date_lit(d) for d in days])
-                      & (F.col("model_version") == version))
+    path = table_path(t.spark, t.own_name("topup_scores"), out_dir)
+    first, last = _as_date(first_day), _as_date(last_day)
+    days = [shift_day(first, i) for i in range((last - first).days + 1)]
+    done = published(path)
+    missing = [d for d in days if _slice(d, version) not in done][:stop_after]
+    for at in range(0, len(missing), DAYS_AT_ONCE):
+        model = ensure_topup_model(t, version, models_dir=models_dir)
+        _publish_days(t, model, missing[at:at + DAYS_AT_ONCE], version, path)
+    return read_published(t.spark, path, SCORE_SCHEMA, [_slice(d, version) for d in days])
 
 
 def _as_date(d):

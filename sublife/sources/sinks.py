@@ -2,17 +2,20 @@
 
 Writes go through Spark's parallel writers.  ``overwrite_partitions`` uses
 dynamic partition overwrite, so rerunning a day or a period replaces exactly
-that slice and never appends a second copy.
+that slice and never appends a second copy.  Tables that are appended to or
+refreshed whole are published (see ``published``), which parallel runs can do at once.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .published import publish, read_published
 from .tables import check_schema
 
 
@@ -32,19 +35,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     return back.where(written) if written is not None else back
 
 
-def append_table(df: DataFrame, path: str, partition_cols: Sequence[str] = (),
-                 fmt: str = "parquet") -> None:
-    """Append rows (batched by the writer; each task writes its own files)."""
-    w = df.write.mode("append").format(fmt)
-    if partition_cols:
-        w = w.partitionBy(*partition_cols)
-    w.save(path)
+def append_table(df: DataFrame, path: str) -> None:
+    """Add rows to a published table; any number of runs may append at once."""
+    publish(df, path, uuid.uuid4().hex)
 
 
-def refresh_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Replace the whole table, then read it back."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.schema(df.schema).format(fmt).load(path).select(*df.columns)
+def refresh_table(df: DataFrame, path: str) -> DataFrame:
+    """Replace all rows of a published table in one step, then read it back."""
+    publish(df, path)
+    return read_published(df.sparkSession, path, df.schema)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", partition_cols: Sequence[str] = (),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,9 @@ from sublife.ml.encoding import fit_target_encoding
 from sublife.ml.models import score, train_forest
 from sublife.ml.sampling import holdout_split, oversample_minority
 from sublife.plans import churn_tables, ingest, topup_models, topups
+from sublife.sources.published import read_published
 from sublife.sources.schemas import SCHEMAS
+from sublife.sources.sinks import append_table, refresh_table
 from sublife.sources.tables import SchemaMismatch, Tables, read_table
 from sublife.streaming import topup_totals
 
@@ -132,11 +135,33 @@ def test_backfill_resumes_without_duplicates(spark, models_dir):
     topup_models.scoring_backfill(t, first, last, "v1", out_dir=a, models_dir=models_dir, stop_after=1)
     resumed = topup_models.scoring_backfill(t, first, last, "v1", out_dir=a, models_dir=models_dir)
     whole = topup_models.scoring_backfill(t, first, last, "v1", out_dir=b, models_dir=models_dir)
-    cols = topup_models.SCORE_COLUMNS
-    assert sorted(map(tuple, resumed.select(*cols).collect())) == sorted(map(tuple, whole.select(*cols).collect()))
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, whole.collect()))
     assert resumed.groupBy("subscriber_id", "score_date").count().where("count > 1").count() == 0
 
 
+def test_jobs_share_one_score_table_at_the_same_time(spark, models_dir, tmp_path):
+    root, out = sf_root("sf0.001"), str(tmp_path)
+    topup_models.ensure_topup_model(Tables(spark, root), "v1", models_dir=models_dir)
+    jobs = [topup_models.topup_scoring_backfill_job, topup_models.topup_backtest_job, topup_models.topup_error_profile_job,
+            topup_models.topup_probability_histogram_job]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        scores, tested, profile, bins = pool.map(
+            lambda job: job(spark, root, out_dir=out, models_dir=models_dir).collect(), jobs)
+    assert len(scores) == len(tested) == sum(r["rows"] for r in profile) == sum(r["count"] for r in bins) > 0
+
+
+def test_appends_and_refreshes_at_the_same_time(spark, tmp_path):
+    path = str(tmp_path / "table")
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(lambda i: append_table(spark.range(i * 10, i * 10 + 10), path), range(12)))
+    assert sorted(r.id for r in read_published(spark, path, "id long").collect()) == list(range(120))
+    assert refresh_table(spark.range(5), path).count() == 5
+    append_table(spark.range(5, 7), path)
+    before = read_published(spark, path, "id long")
+    refresh_table(spark.range(0), path)
+    assert before.count() == 7 and read_published(spark, path, "id long").count() == 0
+
+
 def test_schema_mismatch_fails_before_any_write(spark, tmp_path):
     bad = tmp_path / "root"
     spark.read.parquet(os.path.join(sf_root("sf0.001"), "topups.parquet")) \
