@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .windows import latest
@@ -71,6 +71,31 @@ def interval_join(anchors: DataFrame, events: DataFrame, key: str | Sequence[str
     return j.where((F.col(event_time) >= lo) & (F.col(event_time) <= hi))
 
 
+def interval_sums(anchors: DataFrame, events: DataFrame, key: str, time: str, windows: dict[str, tuple[Column, Column]],
+                  measures: Sequence[str]) -> DataFrame:
+    """Sums of event columns over time ranges [lo, hi) of each anchor, as differences of running totals.
+
+    The total before a moment is that of all earlier days plus the events of its own
+    day before it.  Days are summed first, so a busy key brings one row per day
+    and its anchors are never paired with its whole history.  ``anchors`` holds
+    distinct rows; the result adds ``<window>_<measure>``, null without events.
+    """
+    edges = F.array(*(F.struct(F.lit(name).alias("_window"), F.lit(sign).alias("_sign"), at.cast("timestamp_ntz").alias("_at"))
+                      for name, ends in windows.items() for at, sign in zip(ends, (-1, 1), strict=True)))
+    points = anchors.select(key, F.struct(*anchors.columns).alias("_anchor"), F.inline(edges)).withColumn("_day", F.to_date("_at"))
+    events = events.select(key, time, *measures)
+    days = events.groupBy(key, F.to_date(time).alias("_day")).agg(*(F.sum(m).alias(m) for m in measures))
+    days = keep_members(days, anchors, key)
+    earlier = Window.partitionBy(key).orderBy(F.unix_date("_day")).rangeBetween(Window.unboundedPreceding, -1)
+    whole = (points.unionByName(days, allowMissingColumns=True).withColumns({m: F.sum(m).over(earlier) for m in measures})
+             .where("_anchor IS NOT NULL").select("_anchor", "_window", "_sign", *measures))
+    same_day = (points.join(events.withColumn("_day", F.to_date(time)), [key, "_day"])
+                .where(F.col(time) < F.col("_at")).select("_anchor", "_window", "_sign", *measures))
+    return whole.union(same_day).groupBy("_anchor").agg(
+        *(F.sum(F.when(F.col("_window") == name, F.col("_sign") * F.col(m))).alias(f"{name}_{m}")
+          for name in windows for m in measures)).select("_anchor.*", *(f"{name}_{m}" for name in windows for m in measures))
+
+
 def day_bucket_join(anchors: DataFrame, events: DataFrame, key: str, anchor_day: str,
                     event_day: Column, days: int) -> DataFrame:
     """Events on the days anchor_day .. anchor_day + days, as an exact equi-join.
@@ -100,8 +125,6 @@ def asof_forward(anchors: DataFrame, events: DataFrame, key: str, anchor_time: s
     partition; a following-rows ``first(ignorenulls)`` picks the next event,
     so no anchor is paired with more than one event.
     """
-    from pyspark.sql import Window
-
     keys = [key]
     carried = [time_col, *tiebreak, *payload]
     a = anchors.select(*keys, F.col(anchor_time).alias("_t"), F.lit(0).alias("_is_event"),

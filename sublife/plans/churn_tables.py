@@ -25,7 +25,7 @@ from ..operators.joins import assemble
 from ..operators.windows import latest
 from ..session import checkpoint_dir, table_path
 from ..sources.sinks import overwrite_partitions
-from ..sources.tables import Tables
+from ..sources.tables import Tables, own_name
 from . import postpaid as pp
 from .porting import hopper_profile, port_log_clean
 from .prepaid import prepaid_churn_base, prepaid_engagement, spend_profile, topup_timing
@@ -183,7 +183,7 @@ def prepaid_churn_table_job(spark: SparkSession, root: str, period: int = 202308
                             out_dir: str | None = None) -> DataFrame:
     """Build and write one month of the prepaid churn table (period partition replaced)."""
     out = prepaid_churn_table(Tables(spark, root), period)
-    return overwrite_partitions(out, table_path(spark, "prepaid_churn_table", out_dir), ["period"],
+    return overwrite_partitions(out, table_path(spark, own_name("prepaid_churn_table", root), out_dir), ["period"],
                                 F.col("period") == period)
 
 
@@ -198,5 +198,5 @@ def postpaid_churn_table_job(spark: SparkSession, root: str, as_of=dt.date(2024,
                              out_dir: str | None = None) -> DataFrame:
     """Build the postpaid churn table for as_of and replace its partition."""
     out = postpaid_churn_table(Tables(spark, root), as_of)
-    return overwrite_partitions(out, table_path(spark, "postpaid_churn_table", out_dir), ["as_of"],
+    return overwrite_partitions(out, table_path(spark, own_name("postpaid_churn_table", root), out_dir), ["as_of"],
                                 F.col("as_of") == F.lit(as_of).cast("date"))

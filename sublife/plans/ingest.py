@@ -19,7 +19,7 @@ from ..operators.aggregates import describe, favourite
 from ..session import table_path
 from ..sources.schemas import NETWORK_COLUMNS, SCHEMAS
 from ..sources.sinks import overwrite_partitions
-from ..sources.tables import Tables
+from ..sources.tables import Tables, own_name
 from .quality import DEFAULT_AS_OF
 
 QUANTILE_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -101,7 +101,7 @@ def line_sample(snapshot: DataFrame, period: int, n: int, seed: int) -> DataFram
 def topups_ingest_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Validate, deduplicate and flag the top-up feed; write it by period."""
     out = clean_topups(Tables(spark, root).topups)
-    return overwrite_partitions(out, table_path(spark, "topups_clean", out_dir), ["period"])
+    return overwrite_partitions(out, table_path(spark, own_name("topups_clean", root), out_dir), ["period"])
 
 
 def snapshot_ingest_job(spark: SparkSession, root: str, periods: Sequence[int] | None = None,
@@ -109,18 +109,18 @@ def snapshot_ingest_job(spark: SparkSession, root: str, periods: Sequence[int] |
     """Load the chosen periods (all by default); a rerun replaces only those periods."""
     out = clean_snapshot(Tables(spark, root).subscriber_snapshot, periods)
     written = None if periods is None else F.col("period").isin(list(periods))
-    return overwrite_partitions(out, table_path(spark, "subscriber_snapshot_clean", out_dir),
+    return overwrite_partitions(out, table_path(spark, own_name("subscriber_snapshot_clean", root), out_dir),
                                 ["period"], written)
 
 
 def voice_monthly_rollup_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = voice_monthly(Tables(spark, root).voice_daily)
-    return overwrite_partitions(out, table_path(spark, "voice_monthly", out_dir), ["period"])
+    return overwrite_partitions(out, table_path(spark, own_name("voice_monthly", root), out_dir), ["period"])
 
 
 def data_monthly_rollup_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = data_monthly(Tables(spark, root).data_daily)
-    return overwrite_partitions(out, table_path(spark, "data_monthly", out_dir), ["period"])
+    return overwrite_partitions(out, table_path(spark, own_name("data_monthly", root), out_dir), ["period"])
 
 
 def topup_amount_describe_job(spark: SparkSession, root: str) -> DataFrame:

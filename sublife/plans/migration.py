@@ -1,9 +1,9 @@
 """Prepaid-to-postpaid migration: who migrates, what they spent, whether they stay and pay.
 
 A migrant is a (subscriber_id, activated_at) pair of a postpaid activation of
-type GROSS MIGRACION.  Top-up windows before migrating are bounded by the
-period range first, so the key join never pairs a line's whole top-up
-history with its migrations.
+type GROSS MIGRACION.  Top-ups in the windows before migrating are differences
+of running totals, so a line's whole top-up history is never paired with its
+migrations.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import (add_periods, days_between, month_key, period_end, period_start,
                                   shift_day, shift_days, shift_period_col, ts_lit)
 from ..functions.numeric import band
-from ..operators.joins import dimension_join
+from ..operators.joins import dimension_join, interval_sums
 from ..operators.windows import latest
 from ..sources.tables import Tables
 from .reports import unique_topups
@@ -55,16 +55,12 @@ def migration_profile(snapshot: DataFrame, topups: DataFrame, products: DataFram
     earliest, newest = mig.agg(F.min("activated_at"), F.max("activated_at")).first()
     if earliest is not None:
         topups = topups.where(F.col("topup_at").between(F.lit(earliest - dt.timedelta(days=91)), F.lit(newest)))
-    tp = (unique_topups(topups)
-          .select("subscriber_id", "topup_at", "amount")
-          .join(mig.select("subscriber_id", "activated_at"), "subscriber_id"))
-    d = days_between("activated_at", "topup_at")
     zero = F.lit(0).cast("decimal(18,2)")
-    win = (tp.where((d >= 0) & (d <= 90))
-           .groupBy("subscriber_id", "activated_at")
-           .agg(F.sum(F.when(d <= 30, F.col("amount"))).alias("w1"),
-                F.sum(F.when((d > 30) & (d <= 60), F.col("amount"))).alias("w2"),
-                F.sum(F.when(d > 60, F.col("amount"))).alias("w3")))
+    ends = [F.col("activated_at") + F.expr("INTERVAL '0.000001' SECOND"), *(shift_days("activated_at", -d) for d in (30, 60, 90))]
+    windows = {f"w{i}": (ends[i], ends[i - 1]) for i in (1, 2, 3)}
+    win = (interval_sums(mig.select("subscriber_id", "activated_at"), unique_topups(topups), "subscriber_id", "topup_at",
+                         windows, ["amount"])
+           .withColumnsRenamed({f"{w}_amount": w for w in windows}))
     prepaid_rows = (snapshot.where(F.col("service") == "Prepaid")
                     .select("subscriber_id", "movement_day", "period", "seller_key")
                     .join(mig.select("subscriber_id", "activated_at"), "subscriber_id")

@@ -49,13 +49,18 @@ def cycle_day(billing_cycle: Column) -> Column:
     return expr.otherwise("00")
 
 
+#: The newest row of a line comes last in this order.
+LIVE_ORDER = ["movement_day", "activated_at", "plan_key", "customer_key", "seller_key", "billing_cycle", "origin_carrier"]
+
+
+def live_rows(snapshot: DataFrame, period: int) -> DataFrame:
+    """All postpaid rows of a month but those of leavers."""
+    return snapshot.where((F.col("period") == period) & (F.col("service") == "Postpaid") & (F.col("movement") != "DESCONEXION"))
+
+
 def postpaid_live_rows(snapshot: DataFrame, period: int) -> DataFrame:
     """Newest live postpaid row per line in a month."""
-    rows = snapshot.where((F.col("period") == period) & (F.col("service") == "Postpaid")
-                          & (F.col("movement") != "DESCONEXION"))
-    return latest(rows, "subscriber_id",
-                  ["movement_day", "activated_at", "plan_key", "customer_key", "seller_key",
-                   "billing_cycle", "origin_carrier"],
+    return latest(live_rows(snapshot, period), "subscriber_id", LIVE_ORDER,
                   ["activated_at", "plan_key", "customer_key", "seller_key", "billing_cycle",
                    "origin_carrier", "movement_type", "msisdn"])
 
@@ -326,7 +331,7 @@ def _live_rows_sql(period: int) -> str:
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY subscriber_id ORDER BY movement_day DESC, activated_at DESC,
         plan_key DESC, customer_key DESC, seller_key DESC, billing_cycle DESC NULLS LAST,
-        origin_carrier DESC NULLS LAST) rn
+        origin_carrier DESC NULLS LAST, msisdn) rn
     FROM subscriber_snapshot WHERE period = {period} AND service = 'Postpaid' AND movement <> 'DESCONEXION')
   WHERE rn = 1)"""
 

@@ -15,7 +15,7 @@ from ..operators.joins import assemble, dimension_join
 from ..operators.windows import latest
 from ..sources.tables import Tables
 from .porting import _CLEAN_CTE, port_log_clean
-from .postpaid import _live_rows_sql, _std, postpaid_live_rows
+from .postpaid import LIVE_ORDER, _live_rows_sql, _std, live_rows
 from .reports import unique_topups
 
 AS_OF = dt.date(2024, 1, 20)
@@ -30,14 +30,12 @@ def activation_origin(snapshot: DataFrame, as_of) -> DataFrame:
     """(subscriber_id, activation_type, origin) of each live postpaid line.
 
     The line's activation is the row of the same activation time, else the
-    newest one under the same number.  The two conditions are two equi-joins,
+    newest one under the number that the line has now.  The two conditions are two equi-joins,
     so a line with a long history is never compared row by row.
     """
     m = period_of(as_of)
-    lines = postpaid_live_rows(snapshot, m).select("subscriber_id", "activated_at", "origin_carrier")
-    numbers = (snapshot.where((F.col("period") == m) & (F.col("service") == "Postpaid") & (F.col("movement") != "DESCONEXION"))
-               .groupBy("subscriber_id", "activated_at").agg(F.min("msisdn").alias("msisdn")))
-    lines = lines.join(numbers, ["subscriber_id", "activated_at"], "left")
+    rows = live_rows(snapshot, m).groupBy("subscriber_id", *LIVE_ORDER).agg(F.min("msisdn").alias("msisdn"))
+    lines = latest(rows, "subscriber_id", LIVE_ORDER, ["activated_at", "origin_carrier", "msisdn"])
     won = (snapshot.where((F.col("period") <= m) & (F.col("service") == "Postpaid") & (F.col("movement") == "ACTIVACION"))
            .select("subscriber_id", "activated_at", "msisdn", "movement_type").distinct())
     by_time = won.groupBy("subscriber_id", "activated_at").agg(F.min("movement_type").alias("same_time"))
@@ -149,9 +147,7 @@ LEFT JOIN l ON l.subscriber_id = s.subscriber_id LEFT JOIN t ON t.subscriber_id
 
 ACTIVATION_ORIGIN_SQL = f"""
 WITH {_live_rows_sql(period_of(AS_OF))},
-n AS (SELECT l.subscriber_id, l.activated_at, coalesce({_std('l.origin_carrier')}, 'LINEA NUEVA') AS known, min(x.msisdn) AS msisdn
-  FROM live l JOIN subscriber_snapshot x ON x.subscriber_id = l.subscriber_id AND x.activated_at = l.activated_at
-    AND x.period = {period_of(AS_OF)} AND x.service = 'Postpaid' AND x.movement <> 'DESCONEXION' GROUP BY ALL),
+n AS (SELECT subscriber_id, activated_at, coalesce({_std('origin_carrier')}, 'LINEA NUEVA') AS known, msisdn FROM live),
 c AS (SELECT n.*, x.movement_type, row_number() OVER (PARTITION BY n.subscriber_id
     ORDER BY x.activated_at = n.activated_at DESC, x.activated_at DESC, x.movement_type) rn
   FROM n LEFT JOIN subscriber_snapshot x ON x.subscriber_id = n.subscriber_id AND x.period <= {period_of(AS_OF)}

@@ -17,11 +17,11 @@ from ..functions.calendar import (add_periods, date_lit, days_between, months_ap
                                   period_start, shift_days)
 from ..functions.numeric import safe_pct
 from ..functions.text import clean_upper, standard_carrier
-from ..operators.joins import dimension_join
+from ..operators.joins import dimension_join, interval_sums
 from ..operators.windows import latest
 from ..session import table_path
 from ..sources.sinks import write_csv
-from ..sources.tables import Tables
+from ..sources.tables import Tables, own_name
 from .quality import latest_quality_score
 
 DEFAULT_PERIOD = 202401
@@ -184,14 +184,12 @@ def spend_before_exit(snapshot: DataFrame, topups: DataFrame, bundles: DataFrame
         lo = first - dt.timedelta(days=days)
         topups = topups.where((F.col("topup_at") >= F.lit(lo)) & (F.col("topup_at") < F.lit(last)))
         bundles = bundles.where((F.col("bought_at") >= F.lit(lo)) & (F.col("bought_at") < F.lit(last)))
-    tp = (unique_topups(topups).select("subscriber_id", "topup_at", "amount").join(keys, "subscriber_id")
-          .where((F.col("topup_at") >= start) & (F.col("topup_at") < F.col("deactivated_at")))
-          .groupBy("subscriber_id", "deactivated_at")
-          .agg(F.count(F.lit(1)).alias("topups_n"), F.sum("amount").alias("topups_sum")))
-    bd = (bundles.select("subscriber_id", "bought_at", "price").join(keys, "subscriber_id")
-          .where((F.col("bought_at") >= start) & (F.col("bought_at") < F.col("deactivated_at")))
-          .groupBy("subscriber_id", "deactivated_at")
-          .agg(F.count(F.lit(1)).alias("bundles_n"), F.sum("price").alias("bundles_sum")))
+    window = {"w": (start, F.col("deactivated_at"))}
+    one = F.lit(1)
+    tp = interval_sums(keys, unique_topups(topups).withColumn("n", one), "subscriber_id", "topup_at", window, ["n", "amount"])
+    bd = interval_sums(keys, bundles.withColumn("n", one), "subscriber_id", "bought_at", window, ["n", "price"])
+    tp = tp.select(*keys.columns, F.nullif("w_n", F.lit(0)).alias("topups_n"), F.col("w_amount").alias("topups_sum"))
+    bd = bd.select(*keys.columns, F.col("w_n").alias("bundles_n"), F.col("w_price").alias("bundles_sum"))
     q = quality_at_day(quality, keys, "deactivated_at")
     k = ["subscriber_id", "deactivated_at"]
     out = leavers.join(tp, k, "left").join(bd, k, "left").join(q, k, "left")
@@ -379,7 +377,7 @@ def bad_portout_contacts_job(spark: SparkSession, root: str, period: int = DEFAU
     out = bad_portout_contacts(t.subscriber_snapshot, t.quality_scores, t.sellers, t.customers,
                                period, dealer)
     day = (run_day or dt.date.today()).isoformat()
-    write_csv(out, f"{table_path(spark, 'bad_portout_contacts', out_dir)}/run_day={day}", sep="|")
+    write_csv(out, f"{table_path(spark, own_name('bad_portout_contacts', root), out_dir)}/run_day={day}", sep="|")
     return out
 
 

@@ -19,7 +19,7 @@ from ..operators.joins import assemble, dimension_join
 from ..operators.windows import latest
 from ..session import table_path
 from ..sources.sinks import refresh_table
-from ..sources.tables import Tables
+from ..sources.tables import Tables, own_name
 from .reports import unique_topups
 
 DEFAULT_AS_OF = dt.date(2024, 1, 20)
@@ -99,4 +99,4 @@ def subscriber_360(t: Tables, as_of, seed: int = 13) -> DataFrame:
 
 def subscriber_360_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Rebuild the whole wide table and return it as written."""
-    return refresh_table(subscriber_360(Tables(spark, root), as_of), table_path(spark, "subscriber_360", out_dir))
+    return refresh_table(subscriber_360(Tables(spark, root), as_of), table_path(spark, own_name("subscriber_360", root), out_dir))

@@ -18,7 +18,7 @@ from ..functions.calendar import date_lit, month_key, shift_day, ts_lit
 from ..ml.models import (confusion_cell, confusion_counts, feature_importance, load_model,
                          model_path, newest_model, save_model, score, train_forest)
 from ..ml.sampling import holdout_split, oversample_minority
-from ..operators.joins import day_bucket_join
+from ..operators.joins import day_bucket_join, keep_members
 from ..operators.windows import latest
 from ..session import table_path
 from ..sources.published import publish_each, published, read_published
@@ -190,6 +190,18 @@ def backtest(scores: DataFrame, topups: DataFrame, bundles: DataFrame, horizon:
         "bundles_value", "cell", "amount_band")
 
 
+def bundle_mix(bt: DataFrame, bundles: DataFrame, horizon: int = 5) -> DataFrame:
+    """Bundles bought by name in the days after scoring, for each day, version and confusion cell of a backtest."""
+    keys = ["subscriber_id", "score_date", "model_version", "cell"]
+    bought = (keep_members(bundles, bt, "subscriber_id").groupBy("subscriber_id", "name", F.to_date("bought_at").alias("day"))
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("price").alias("price")))
+    found = day_bucket_join(bt.select(*keys), bought, "subscriber_id", "score_date", F.col("day"), horizon)
+    # First one row per prediction and name, so that buyers need no distinct count.
+    each = found.groupBy(*keys, "name").agg(F.sum("n").alias("n"), F.sum("price").alias("price"))
+    return each.groupBy("score_date", "model_version", "cell", "name").agg(
+        F.sum("n").alias("purchases"), F.count(F.lit(1)).alias("buyers"), F.sum("price").cast("decimal(18,2)").alias("value"))
+
+
 def next_topup_after_score(scores: DataFrame, topups: DataFrame, days: Sequence) -> DataFrame:
     """Next top-up from score_date + 1 day 00:00 for every (line, score_date).
 
@@ -313,6 +325,13 @@ def topup_error_profile_job(spark: SparkSession, root: str, cycle0_only: bool =
     return error_profile(bt, scores, next_topup_after_score(scores, t.topups, days), cycle0_only=cycle0_only)
 
 
+def topup_bundle_mix_job(spark: SparkSession, root: str, out_dir: str | None = None,
+                         models_dir: str | None = None) -> DataFrame:
+    """What people bought after being scored, by bundle name and confusion cell."""
+    t = Tables(spark, root)
+    return bundle_mix(backtest(_backfilled_scores(t, out_dir, models_dir), t.topups, t.bundles), t.bundles)
+
+
 def topup_probability_histogram_job(spark: SparkSession, root: str, bins: int = 10, out_dir: str | None = None,
                                     models_dir: str | None = None) -> DataFrame:
     """How sure the model was in each confusion cell of the backtest."""

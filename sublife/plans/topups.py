@@ -19,7 +19,7 @@ from ..functions.calendar import (date_lit, days_between, month_key, period_of,
 from ..functions.numeric import BYTES_PER_MB
 from ..operators.windows import latest
 from ..session import checkpoint_dir
-from ..sources.tables import Tables
+from ..sources.tables import Tables, own_name
 from .quality import ACTIVE_MOVES, DEFAULT_AS_OF, eligible_prepaid_base
 
 CYCLE_DAYS = 5
@@ -279,7 +279,7 @@ def topup_feature_table_job(spark: SparkSession, root: str,
     from ..session import table_path
 
     feats = topup_feature_table(Tables(spark, root), as_of_dates, labelled)
-    path = table_path(spark, "topup_features", out_dir)
+    path = table_path(spark, own_name("topup_features", root), out_dir)
     days = [date_lit(d) for d in as_of_dates]
     return overwrite_partitions(feats, path, ["score_date"], F.col("score_date").isin(days))
 

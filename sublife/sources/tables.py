@@ -29,6 +29,11 @@ def table_location(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+def own_name(name: str, root: str) -> str:
+    """``name`` with a digest of the tables' location: what is made from one warehouse stays apart from others."""
+    return f"{name}-{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None:
     """Raise SchemaMismatch unless names and types agree (nullability aside)."""
     if _shape(found) != _shape(declared):
@@ -84,5 +89,4 @@ class Tables:
         return getattr(self, name)
 
     def own_name(self, name: str) -> str:
-        """``name`` with a digest of the tables' location: what is learned or scored on one warehouse stays apart."""
-        return f"{name}-{hashlib.sha256(self.root.rstrip('/').encode()).hexdigest()[:12]}"
+        return own_name(name, self.root)
