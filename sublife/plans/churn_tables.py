@@ -29,9 +29,11 @@ from ..sources.tables import Tables, own_name
 from . import postpaid as pp
 from .porting import hopper_profile, port_log_clean
 from .prepaid import prepaid_churn_base, prepaid_engagement, spend_profile, topup_timing
+from .profiles import activation_origin
+from .retention import account_flags, competitor_exposure, port_intent, with_derived
 
 CATEGORICAL = ["plan_family", "cycle_day", "channel", "gender", "origin"]
-POSTPAID_CATEGORICAL = CATEGORICAL + ["main_network", "ticket_class", "churn_type_prev"]
+POSTPAID_CATEGORICAL = CATEGORICAL + ["main_network", "ticket_class", "churn_type_prev", "activation_type", "credit_class"]
 PREPAID_FEATURES = [
     "is_new", "tenure_days", "quality", "dealer_churn_ratio", "from_postpaid",
     "total", "weekend", "midweek", "daytime", "night",
@@ -119,7 +121,9 @@ def high_risk_lines(records: DataFrame, period: int) -> DataFrame:
 
 
 def postpaid_churn_table(t: Tables, as_of, seed: int = 13) -> DataFrame:
-    """The postpaid churn table of as_of: eleven feature blocks, defaults, filters, encoding.
+    """The postpaid churn table of as_of: the live base with sixteen feature blocks, defaults, filters, encoding.
+
+    All blocks are aggregates by line, so the joins reuse their partitioning.
 
     Lines that are already porting out are dropped, and so are lines whose
     newest early-churn score up to that month is high risk: other campaigns
@@ -138,29 +142,24 @@ def postpaid_churn_table(t: Tables, as_of, seed: int = 13) -> DataFrame:
     tickets = pp.ticket_features(t.tickets, as_of)
     ordinal = pp.line_ordinal(snap, m).select("subscriber_id", "line_rank", F.col("lines").alias("customer_lines"))
     billing = pp.billing_profile(t.invoices, as_of)
-    discount = pp.discount_flag(snap, t.products, t.invoices.where(F.col("billed_at") < ts_lit(as_of)), m).select("subscriber_id", "plan_price", "discounted")
+    discount = pp.discount_flag(snap, t.products, t.invoices.where(F.col("billed_at") < ts_lit(as_of)), m).select(
+        "subscriber_id", F.col("plan_price").alias("price"), "discounted")
+    rivals = competitor_exposure(snap, t.rival_calls, t.number_contacts, as_of).drop("last_rival_call")
+    flags = account_flags(snap, t.line_records, m).drop("early_churn")
     numbers = latest(snap.where(F.col("period") == m), "subscriber_id", ["movement_day", "msisdn"], ["msisdn"]) \
         .select("subscriber_id", clean_msisdn("msisdn").alias("msisdn"))
     hoppers = (hopper_profile(port_log_clean(t.ports), snap, as_of).select("msisdn")
                .join(numbers, "msisdn").select("subscriber_id").distinct().withColumn("hopper", F.lit(1)))
-    j = assemble(base, [labels, prev, usage, network, voice_h, voice_n, tickets, ordinal, billing,
-                        discount, hoppers], "subscriber_id")
+    pins = (port_intent(t.port_requests, as_of).join(numbers, "msisdn").groupBy("subscriber_id")
+            .agg(F.lit(1).alias("asked_pin"), F.datediff(F.lit(as_of).cast("date"), F.max("pin_at")).alias("days_since_pin")))
+    # The origin is the one reconciled with how the line was won.
+    j = assemble(base.drop("origin"), [activation_origin(snap, as_of), labels, prev, usage, network, voice_h, voice_n, tickets,
+                                       ordinal, billing, discount, hoppers, rivals, flags, pins], "subscriber_id")
+    j = with_derived(j, F.ceil("tenure_days"))
     j = j.join(already_porting(t.ports, snap, as_of), "subscriber_id", "left_anti")
     j = j.join(high_risk_lines(t.line_records, m), "subscriber_id", "left_anti")
-    months = F.col("tenure_days") / 30
-    gb_now = F.col("total_gb").cast("double")
-    daily_price = F.col("plan_price").cast("double") / 30
-    derived = {
-        "months_active": months,
-        "usage_change": F.try_divide(gb_now - F.col("mean_gb"), F.col("mean_gb")),
-        "gb_per_daily_price": F.try_divide(gb_now, daily_price),
-        "gb_hist_per_daily_price": F.try_divide(F.col("mean_gb"), daily_price),
-        "price_x_months": F.col("plan_price").cast("double") * months,
-    }
-    j = j.withColumns(derived).withColumn("usage_drop", (F.col("usage_change") < -0.5).cast("int"))
-    j = j.withColumn("gb_price_change", F.col("gb_per_daily_price") - F.col("gb_hist_per_daily_price"))
     text_defaults = {"churn_type_prev": "PERMANECE", "main_network": "SIN TRAFICO", "ticket_class": "NINGUNO",
-                     "channel": "SIN DATO"}
+                     "channel": "SIN DATO", "credit_class": "NA"}
     numeric = [c for c, typ in j.dtypes if c not in ("subscriber_id", "customer_key")
                and typ not in ("string", "date", "timestamp_ntz")]
     j = j.fillna(text_defaults).select(

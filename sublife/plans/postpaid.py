@@ -129,17 +129,23 @@ def data_usage_30d(data: DataFrame, as_of, days: int = 30) -> DataFrame:
         *[F.sum(_gb_row(cols)).cast("decimal(20,2)").alias(name) for name, cols in measures.items()])
 
 
+def monthly_networks(data: DataFrame, first: int, last: int) -> DataFrame:
+    """Bytes of each line and month from ``first`` to ``last``, in total and by network."""
+    return (data.where(F.col("day").between(date_lit(period_start(first)), date_lit(period_end(last))))
+            .groupBy("subscriber_id", month_key("day").alias("month"))
+            .agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in ["total_bytes", *NETWORK_COLUMNS]]))
+
+
 def main_network_history(snapshot: DataFrame, data: DataFrame, period: int, months: int = 13,
-                         floor: float = 0.2) -> DataFrame:
-    """Mean monthly GB over the previous ``months`` and the main network used."""
+                         floor: float = 0.2, monthly: DataFrame | None = None) -> DataFrame:
+    """Mean monthly GB over the previous ``months`` and the main network used.
+
+    ``monthly`` can be given where it is already at hand for these months (see ``monthly_networks``).
+    """
     lines = base_lines(snapshot, period)
-    lo, hi = period_start(add_periods(period, -months)), period_end(add_periods(period, -1))
-    monthly = (data.where(F.col("day").between(date_lit(lo), date_lit(hi)))
-               .join(lines, "subscriber_id", "left_semi")
-               .groupBy("subscriber_id", month_key("day").alias("_m"))
-               .agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c)
-                      for c in ["total_bytes", *NETWORK_COLUMNS]])
-               .where(F.col("total_bytes") > 0))
+    first, last = add_periods(period, -months), add_periods(period, -1)
+    monthly = monthly_networks(data, first, last) if monthly is None else monthly
+    monthly = monthly.where(F.col("month").between(first, last) & (F.col("total_bytes") > 0))
     per = monthly.groupBy("subscriber_id").agg(
         F.count(F.lit(1)).cast("int").alias("months_with_traffic"),
         F.avg(F.col("total_bytes") / BYTES_PER_GB).alias("mean_gb"),
@@ -158,18 +164,18 @@ def voice_history(snapshot: DataFrame, voice: DataFrame, period: int, months: in
     """Minutes per month and per call by direction over the previous ``months``."""
     lines = base_lines(snapshot, period)
     lo, hi = period_start(add_periods(period, -months)), period_end(add_periods(period, -1))
-    rows = (voice.where((F.col("service") == "Postpaid") & F.col("day").between(date_lit(lo), date_lit(hi)))
-            .join(lines, "subscriber_id", "left_semi"))
-    aggs = []
+    rows = voice.where((F.col("service") == "Postpaid") & F.col("day").between(date_lit(lo), date_lit(hi)))
+    # By month first: months then need no distinct count, and few rows are shuffled.  Decimal sums do not depend on order.
+    monthly, totals = [], []
     for d, p in [("SALIENTE", "out"), ("ENTRANTE", "in")]:
         is_d = F.col("direction") == d
-        aggs += [F.sum(F.when(is_d, F.col("duration"))).alias(f"_{p}_sec"),
-                 F.sum(F.when(is_d, F.col("calls"))).alias(f"_{p}_calls"),
-                 F.countDistinct(F.when(is_d, month_key("day"))).alias(f"_{p}_months")]
-    per = rows.groupBy("subscriber_id").agg(*aggs)
+        monthly += [F.sum(F.when(is_d, F.col("duration").cast("decimal(20,3)"))).alias(f"_{p}_sec"),
+                    F.sum(F.when(is_d, F.col("calls"))).alias(f"_{p}_calls"), F.max(is_d).cast("int").alias(f"_{p}_months")]
+        totals += [F.sum(f"_{p}_{c}").alias(f"_{p}_{c}") for c in ("sec", "calls", "months")]
+    per = rows.groupBy("subscriber_id", month_key("day").alias("month")).agg(*monthly).groupBy("subscriber_id").agg(*totals)
     cols = []
     for p in ["out", "in"]:
-        minutes = F.col(f"_{p}_sec") / 60
+        minutes = F.col(f"_{p}_sec").cast("double") / 60
         cols += [F.try_divide(minutes, F.col(f"_{p}_months").cast("double")).alias(f"{p}_min_per_month"),
                  F.try_divide(minutes, F.col(f"_{p}_calls").cast("double")).alias(f"{p}_min_per_call")]
     return lines.join(per, "subscriber_id", "left").select("subscriber_id", *cols)
@@ -400,10 +406,10 @@ WITH {_live_rows_sql(DEFAULT_PERIOD)},
 v AS (SELECT * FROM voice_daily WHERE service = 'Postpaid'
       AND day BETWEEN DATE '{period_start(add_periods(DEFAULT_PERIOD, -13))}' AND DATE '{period_end(add_periods(DEFAULT_PERIOD, -1))}'),
 p AS (SELECT subscriber_id,
-  sum(CASE WHEN direction = 'SALIENTE' THEN duration END) / 60 AS om,
+  CAST(sum(CASE WHEN direction = 'SALIENTE' THEN CAST(duration AS DECIMAL(20, 3)) END) AS DOUBLE) / 60 AS om,
   sum(CASE WHEN direction = 'SALIENTE' THEN calls END) AS oc,
   count(DISTINCT CASE WHEN direction = 'SALIENTE' THEN year(day) * 100 + month(day) END) AS omo,
-  sum(CASE WHEN direction = 'ENTRANTE' THEN duration END) / 60 AS im,
+  CAST(sum(CASE WHEN direction = 'ENTRANTE' THEN CAST(duration AS DECIMAL(20, 3)) END) AS DOUBLE) / 60 AS im,
   sum(CASE WHEN direction = 'ENTRANTE' THEN calls END) AS ic,
   count(DISTINCT CASE WHEN direction = 'ENTRANTE' THEN year(day) * 100 + month(day) END) AS imo
   FROM v GROUP BY 1)

@@ -112,7 +112,7 @@ def _ratio(a: Column, b: Column) -> Column:
     return F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
 
 
-def derived_features(t: Tables, as_of) -> DataFrame:
+def derived_features(t: Tables, as_of, monthly: DataFrame | None = None) -> DataFrame:
     """Each live postpaid line with its number, plan price, data use and exposure to rivals, and what follows from them.
 
     The change of use against its history, the data received for the daily
@@ -124,12 +124,17 @@ def derived_features(t: Tables, as_of) -> DataFrame:
     lines = dimension_join(rows, t.products.select(F.col("product_key").alias("plan_key"), "price"), "plan_key")
     lines = assemble(lines, [
         pp.data_usage_30d(t.data_daily, as_of).select("subscriber_id", "total_gb"),
-        pp.main_network_history(t.subscriber_snapshot, t.data_daily, m).select("subscriber_id", "mean_gb"),
+        pp.main_network_history(t.subscriber_snapshot, t.data_daily, m, monthly=monthly).select("subscriber_id", "mean_gb"),
         competitor_exposure(t.subscriber_snapshot, t.rival_calls, t.number_contacts, as_of)], "subscriber_id")
+    return with_derived(lines, F.datediff(date_lit(as_of), "activated_at"))
+
+
+def with_derived(lines: DataFrame, days: Column) -> DataFrame:
+    """Add the derived features to lines with price, total_gb, mean_gb, all_sms and rival_calls, ``days`` after activation."""
     lines = lines.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in ("price", "total_gb", "mean_gb")})
     gb, hist, daily = F.col("total_gb"), F.col("mean_gb"), F.col("price") / 30
     return lines.withColumns({
-        "months_active": F.round(F.datediff(date_lit(as_of), "activated_at") / 30, 1),
+        "months_active": F.round(days / 30, 1),
         "usage_change": _ratio(gb - hist, hist),
         "attracted": ((F.col("all_sms") >= 1) & (F.col("rival_calls") >= 1)).cast("int"),
         "gb_value": _ratio(gb, daily), "gb_value_hist": _ratio(hist, daily),
@@ -140,7 +145,7 @@ def derived_features(t: Tables, as_of) -> DataFrame:
     })
 
 
-def risk_features(t: Tables, as_of) -> DataFrame:
+def risk_features(t: Tables, as_of, monthly: DataFrame | None = None) -> DataFrame:
     """Features of the live postpaid lines that a retention campaign may call.
 
     Lines at early-churn risk and lines with a live port order are left to
@@ -148,7 +153,7 @@ def risk_features(t: Tables, as_of) -> DataFrame:
     """
     m = period_of(as_of)
     intent = port_intent(t.port_requests, as_of)
-    lines = derived_features(t, as_of).withColumns({
+    lines = derived_features(t, as_of, monthly).withColumns({
         "number": clean_msisdn("msisdn"), "ported_in": F.col("origin_carrier").isNotNull().cast("int")})
     lines = lines.join(intent.withColumnRenamed("msisdn", "number"), "number", "left")
     lines = assemble(lines, [
@@ -168,7 +173,11 @@ def postpaid_risk_list(t: Tables, period: int, train_periods: Sequence[int], ver
     ported out in the month after; it is saved under ``version``.
     """
     checkpoint_dir(t.spark)
-    past = [risk_features(t, period_end(p)).join(
+    # All months share one pass over the traffic history.
+    months = [*train_periods, period]
+    monthly = pp.monthly_networks(t.data_daily, add_periods(min(months), -13), add_periods(max(months), -1)).select(
+        "subscriber_id", "month", "total_bytes", *(c for _, c in pp.SECONDARY_NETWORKS)).checkpoint()
+    past = [risk_features(t, period_end(p), monthly).join(
         pp.churn_labels(t.subscriber_snapshot, p).select("subscriber_id", F.col("port_out").alias("label")), "subscriber_id")
         for p in train_periods]
     # A fixed place for every row makes the forest's random draws repeatable.
@@ -177,7 +186,7 @@ def postpaid_risk_list(t: Tables, period: int, train_periods: Sequence[int], ver
              .sortWithinPartitions("subscriber_id", "period").checkpoint())
     model = train_forest(train, RISK_FEATURES)
     save_model(model, model_path(t.spark, t.own_name("postpaid_risk"), version, models_dir))
-    scored = model.transform(risk_features(t, period_end(period))).select(
+    scored = model.transform(risk_features(t, period_end(period), monthly)).select(
         "subscriber_id", "msisdn", "period", vector_to_array("probability")[1].alias("probability"))
     ranked = assign_batches(scored.withColumn("_falling", -F.col("probability")), ["_falling", "subscriber_id"], row_col="rank")
     return ranked.select("subscriber_id", "msisdn", "probability", "rank", "period")

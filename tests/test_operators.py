@@ -13,7 +13,7 @@ from sublife.functions.calendar import add_periods, days_between, month_key, per
 from sublife.functions.numeric import (argmax_label, balance_band, band, bround_pct, remaining_band,
                                        safe_pct)
 from sublife.functions.text import clean_msisdn, digits_msisdn, standard_carrier
-from sublife.operators.aggregates import (box_stats, count_distribution, crosstab, describe, favourite,
+from sublife.operators.aggregates import (box_stats, count_distribution, crosstab, describe, exact_quantiles, favourite,
                                           favourites, frequent_keys, histogram, pivot, value_shares)
 from sublife.operators.joins import asof_forward, day_bucket_join, exclude, interval_join, keep_members
 from sublife.operators.rows import (classify, dedupe, fill_missing, members, normalize_id, recode,
@@ -135,6 +135,18 @@ def test_describe_matches_python(spark):
     assert got["y"]["stddev"] is None
 
 
+def test_quantiles_of_large_groups_are_exact(spark):
+    rng = np.random.default_rng(6)
+    groups = {"many": rng.normal(size=5000), "same": np.full(900, 7.5), "mixed": rng.integers(0, 40, 3001) / 4, None: np.array([2.0, 1.0])}
+    df = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values] + [("none", None)], "g string, v double")
+    probs = {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.999, "e": 1.0}
+    got = {r["_key"]["g"]: [r[n] for n in probs] for r in exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert set(got) == set(groups)
+    for g, values in groups.items():
+        assert np.allclose(got[g], np.quantile(values, list(probs.values())), rtol=1e-12)
+    assert describe(df, ["g"], "v").where("g = 'none'").first()["q1"] is None
+
+
 def test_box_stats_whiskers_and_null_group(spark):
     vals = [1.0, 2.0, 3.0, 4.0, 100.0]
     df = spark.createDataFrame([(None, v) for v in vals], "g string, v double")
