@@ -198,11 +198,22 @@ def scored(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     seen in training mixes the pair's share with the word's own share, others have
     their own share.  ``base_score`` uses exact counts with one added to each.
     Also returns n_tokens, n_known (tokens seen in training) and train_tokens.
-    ``doc_id`` must be unique; a null ``train`` counts as false.  Workers hold at
-    most ``block_bytes`` of the pairs' filter at once; the scores do not depend on it.
+    Every row is scored on its own, also where a doc_id repeats or is null; a null
+    ``train`` counts as false.  Workers hold at most ``block_bytes`` of the pairs'
+    filter at once; the scores do not depend on it.
     """
-    spark = docs.sparkSession
     docs = texts(docs, F.coalesce("train", F.lit(False)).alias("train"))
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return _scored(docs, block_bytes)
+    # Rows without an id of their own are told apart by their place in a stored copy.
+    rows = stored(docs.withColumn("row", F.monotonically_increasing_id()), "rows")
+    found = _scored(rows.select(F.col("row").alias("doc_id"), "text", "train"), block_bytes).withColumnRenamed("doc_id", "row")
+    return rows.select("row", "doc_id").join(found, "row").drop("row")
+
+
+def _scored(docs: DataFrame, block_bytes: int) -> DataFrame:
+    """The scores of ``scored`` where every doc_id is unique."""
+    spark = docs.sparkSession
     counts = stored(docs.mapInArrow(_count_words, "word long, trained long, total long")
                     .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total")), "words")
     tokens, distinct, total = counts.agg(

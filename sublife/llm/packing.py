@@ -31,13 +31,14 @@ PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def packed(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 0) -> DataFrame:
+def packed(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 0, control: bool = False) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens, without padding.
 
     ``docs`` has doc_id and text; other columns are ignored and a null text
     counts as empty, which leaves the ``end`` token alone.  ``tokenizer`` is the
     JSON file of a byte-level BPE.  A document that crosses the end of a
-    sequence goes on in the next.  The last tokens of each range partition fill
+    sequence goes on in the next.  Strings that name a control token, such as an
+    end of text, stay plain text unless ``control`` is set.  The last tokens of each range partition fill
     shorter sequences whose lengths are powers of two.
 
     One row per piece: ``start`` counts the document's tokens before it,
@@ -47,7 +48,7 @@ def packed(docs: DataFrame, tokenizer: str, length: int = 1024, end: int = 0) ->
     """
     with_key = texts(docs).withColumn("key", F.arrow_udf(curve_position, "long")("text"))
     ordered = with_key.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(tokenizer))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(_vocabulary(tokenizer, control))
     return ordered.select("doc_id", "text").mapInArrow(_pack(vocabulary, length, end), PIECE_SCHEMA)
 
 
@@ -99,27 +100,28 @@ def hilbert(points: np.ndarray, bits: int) -> np.ndarray:
     return out
 
 
-def _vocabulary(path: str) -> dict[bytes, int]:
-    """Token bytes and ids of a byte-level BPE file, whose merges are in the order of its ids."""
+def _vocabulary(path: str, control: bool) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Token bytes and ids of a byte-level BPE file, whose merges are in the order of its ids; control strings if wanted."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {chr(b): b for b in plain}
     letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
-    return {bytes(letters[c] for c in token): i for token, i in vocabulary.items()
-            if all(c in letters for c in token)}
+        found = json.load(file)
+    special = {t["content"]: t["id"] for t in found["added_tokens"]} if control else {}
+    return {bytes(letters[c] for c in token): i for token, i in found["model"]["vocab"].items()
+            if token not in special and all(c in letters for c in token)}, special
 
 
 def _pack(vocabulary, length: int, end: int):
     def pack(batches):
-        encode = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=vocabulary.value,
-                                   special_tokens={}).encode_to_numpy
+        ranks, special = vocabulary.value
+        encode = tiktoken.Encoding("file", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special).encode_to_numpy
         number = TaskContext.get().partitionId() << 40
         waiting, filled = [], 0  # the pieces of the open sequence
         rows: list[tuple] = []
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), end).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", allowed_special="all", disallowed_special=()), end).astype("<u4")
                 start = 0
                 while start < len(ids):
                     piece = ids[start:start + length - filled]
@@ -169,6 +171,6 @@ def _batch(rows: list) -> pa.RecordBatch:
 def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``documents`` in sequences of 1,024 tokens, each with a checksum of its ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = packed(spark.read.parquet(f"{root}/documents.parquet"), path)
+    pieces = packed(spark.read.parquet(f"{root}/documents.parquet"), path, control=True)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")

@@ -33,17 +33,18 @@ IDS_KEPT = 1 << 24
 WORDS_AT_ONCE = 4096
 
 
-def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
+def write_tokens(docs: DataFrame, path: str, tokenizer: str, end: int, control: bool = False) -> None:
     """Encode every text of ``docs`` (doc_id, text) and write one row per document to ``path``.
 
     ``tokenizer`` is a JSON file of the tokenizers library that drops white space.
     ``end`` closes each document; a null text counts as empty.  Other columns
-    are ignored, repeated rows are written as often as they occur.
+    are ignored, repeated rows are written as often as they occur.  Strings that
+    name a control token stay plain text unless ``control`` is set.
     """
     ordered = (texts(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     with open(tokenizer, encoding="utf-8") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    (ordered.mapInArrow(_encode(model, end, path), FILE_SCHEMA).write
+    (ordered.mapInArrow(_encode(model, end, control, path), FILE_SCHEMA).write
      .option("parquet.block.size", ROW_GROUP_BYTES)
      .option("parquet.page.size", PAGE_BYTES)
      .option("parquet.dictionary.page.size", 1 << 20)
@@ -69,9 +70,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
             .select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "tokens"))
 
 
-def _encode(model, end: int, path: str):
+def _encode(model, end: int, control: bool, path: str):
     def encode(batches):
-        words = word_encoder(model.value, end, path)
+        words = word_encoder(model.value, end, control, path)
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids, counts = words.encode(batch.column("text"))
@@ -85,10 +86,10 @@ def _encode(model, end: int, path: str):
 
 
 @functools.lru_cache(maxsize=1)
-def word_encoder(model: str, end: int, path: str) -> WordEncoder:
+def word_encoder(model: str, end: int, control: bool, path: str) -> WordEncoder:
     """The encoder of a tokenizer's JSON text; a Python worker keeps it, and the words it knows, for all tasks that write to ``path``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordEncoder(Tokenizer.from_str(model), end)
+    return WordEncoder(Tokenizer.from_str(model), end, control)
 
 
 class WordEncoder:
@@ -99,9 +100,9 @@ class WordEncoder:
     slot, so frequent words stay; others are encoded again when they return.
     """
 
-    def __init__(self, tokenizer: Tokenizer, end: int):
+    def __init__(self, tokenizer: Tokenizer, end: int, control: bool = False):
         self.tokenizer = tokenizer
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not control
         self.end = end
         self._forget()
 
@@ -147,7 +148,7 @@ def document_tokens(spark: SparkSession, root: str, tokenizer_dir: str | None =
     """Position, length and checksum of each document's ids, read back from token files of ``documents``."""
     path = scratch_path(spark, "tokens")
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_tokens(spark.read.parquet(f"{root}/documents.parquet"), path, model, end=2)
+    write_tokens(spark.read.parquet(f"{root}/documents.parquet"), path, model, end=2, control=True)
     return read_tokens(spark, path).mapInArrow(
         _checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
 

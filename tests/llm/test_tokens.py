@@ -13,7 +13,7 @@ from sublife.llm.packing import hilbert, packed
 from sublife.llm.storage import scratch_path
 from sublife.llm.token_files import read_tokens, write_tokens
 
-TEXTS = [None, "", " ", "Hello  world\n\n new\tline ", "it's 2024, isn't it?", "ÀÉ ñandú 東京 🙂", "<|endoftext|> stays text",
+TEXTS = [None, "", " ", "Hello  world\n\n new\tline ", "it's 2024, isn't it?", "ÀÉ ñandú 東京 🙂", "<|endoftext|> in a text", "x<|endoftext|>Y <|startoftext|>",
          "the same text", "the same text", "word " * 3000, "x" * 2500, "\x00 \x1c   odd spaces"]
 
 
@@ -22,20 +22,21 @@ def docs(spark):
     return spark.createDataFrame([(i * 3, t, "key") for i, t in enumerate(TEXTS)], "doc_id long, text string, key string")
 
 
-def encoded(name, end):
+def encoded(name, end, control=False):
     model = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    model.encode_special_tokens = True
+    model.encode_special_tokens = not control
     return {i * 3: [*model.encode(t or "", add_special_tokens=False).ids, end] for i, t in enumerate(TEXTS)}
 
 
-def test_pieces_restore_all_documents(docs):
-    rows = packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).collect()
+@pytest.mark.parametrize("control", [False, True])
+def test_pieces_restore_all_documents(docs, control):
+    rows = packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), control=control).collect()
     ids, sequences = defaultdict(list), defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.start)):
         assert r.start == len(ids[r.doc_id]) and r.length > 0
         ids[r.doc_id] += np.frombuffer(r.tokens, "<u4").tolist()
         sequences[r.sequence_id].append((r.offset, r.length))
-    assert ids == encoded("byte_bpe_50k.json", 0)
+    assert ids == encoded("byte_bpe_50k.json", 0, control)
     for pieces in sequences.values():
         pieces.sort()
         total = sum(n for _, n in pieces)
@@ -50,10 +51,11 @@ def test_hilbert_neighbours_touch():
     assert (np.abs(np.diff(ordered, axis=0)).sum(axis=1) == 1).all()
 
 
-def test_token_files_read_back(spark, docs):
+@pytest.mark.parametrize("control", [False, True])
+def test_token_files_read_back(spark, docs, control):
     path = scratch_path(spark, "tokens")
-    write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end=2)
-    want, start = encoded("word_bpe_49k.json", 2), 0
+    write_tokens(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end=2, control=control)
+    want, start = encoded("word_bpe_49k.json", 2, control), 0
     for row in read_tokens(spark, path).orderBy("doc_id").collect():
         assert (row.start, row.n_tokens, row.tokens) == (start, len(want[row.doc_id]), want[row.doc_id])
         start += row.n_tokens
