@@ -1,23 +1,28 @@
-"""Tables of groups whose values change as a stream runs.
-
-Every micro-batch is kept as its own ``batch=N`` folder holding the new values
-of the groups that it changed; a group's current row is that of its latest
-batch.  Nothing written earlier is touched, so a run that dies loses nothing,
-and a batch that is run again writes the same values to the same place.  The
-stream's progress lies in the table's own folder: table and progress are only
-right together.
+"""Totals over an endless feed in which any row may arrive again, however late.
+
+The keys counted so far are stored by month, in place of stream state that would grow
+for ever.  A micro-batch looks only at the months that its own rows belong to and
+keeps the rows that are new; their totals are added to those of earlier batches.
+A batch that is run again after a failure finds the same new rows and replaces
+what it wrote.  The stream's progress lies in the table's own folder: table and
+progress are only right together.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..operators.windows import latest
+from ..functions.calendar import month_key
+from ..sources.published import files_at, publish, published, read_published
 from ..sources.schemas import SCHEMAS
 
+#: Totals of so many batches are merged into one table.
+BATCHES_APART = 32
+
 
 def table_stream(spark: SparkSession, location: str, table: str, max_files: int | None = None) -> DataFrame:
     """A table's Parquet file, or folder of files, as a stream.
@@ -32,28 +37,37 @@ def table_stream(spark: SparkSession, location: str, table: str, max_files: int
     return reader.parquet(f"{location[:-1]}[{location[-1]}]")
 
 
-def run_available(groups: DataFrame, keys: Sequence[str], path: str, checkpoint: str | None = None,
-                  finish: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> DataFrame:
-    """Process all that is new in a stream of grouped values; return the current row of every group.
+def run_available(rows: DataFrame, key: Sequence[str], groups: Sequence[str], measures: dict[str, Callable[[str], Column]],
+                  path: str, checkpoint: str | None = None) -> DataFrame:
+    """Process all that is new in the stream ``rows``; return the totals of every group so far.
 
-    ``finish`` completes the changed groups of a batch before they are written.
+    ``rows`` has a ``day``, which never changes for one ``key``.  ``measures`` names
+    columns of ``rows`` and how they combine, such as ``F.sum``.
     """
-    spark = groups.sparkSession
-
-    def write(batch: DataFrame, number: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(f"{path}/batch={number}")
+    spark = rows.sparkSession
+    types = dict(rows.dtypes)
 
-    (groups.writeStream.outputMode("update").foreachBatch(write)
-     .option("checkpointLocation", checkpoint or f"{path}/_progress")
-     .trigger(availableNow=True).start().awaitTermination())
-    schema = finish(spark.createDataFrame([], groups.schema)).schema.add("batch", "long")
-    written = spark.read.schema(schema).parquet(path) if _any_batch(spark, path) else spark.createDataFrame([], schema)
-    columns = [c for c in written.columns if c != "batch"]
-    return latest(written, keys, ["batch"], [c for c in columns if c not in keys]).select(*columns)
+    def totals(found: DataFrame) -> DataFrame:
+        return found.groupBy(*groups).agg(*(combine(m).cast(types[m]).alias(m) for m, combine in measures.items()))
 
+    schema = totals(spark.createDataFrame([], rows.schema)).schema
 
-def _any_batch(spark: SparkSession, path: str) -> bool:
-    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch=*")
-    found = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(at)
-    return found is not None and len(found) > 0
-
+    def write(batch: DataFrame, number: int) -> None:
+        earlier = [n for n in published(f"{path}/totals") if n != str(number)]
+        if len(earlier) > BATCHES_APART:
+            publish(totals(read_published(spark, f"{path}/totals", schema, earlier)), f"{path}/totals")
+        new = batch.dropDuplicates([*key, "day"])
+        if files_at(path)[0].exists(files_at(path)[1](f"{path}/counted")):
+            months = [r["month"] for r in batch.select(month_key("day").alias("month")).distinct().collect()]
+            stored = StructType(list(rows.schema)).add("batch", "long").add("month", "int")
+            counted = spark.read.schema(stored).parquet(f"{path}/counted")
+            counted = counted.where((F.col("batch") < number) & F.col("month").isin(months)).select(*key, "day")
+            new = new.join(counted, [*key, "day"], "left_anti")
+        target = f"{path}/counted/batch={number}"
+        (new.withColumn("month", month_key("day")).hint("rebalance", "month")
+         .write.mode("overwrite").partitionBy("month").parquet(target))
+        publish(totals(spark.read.schema(rows.schema).parquet(target)), f"{path}/totals", str(number))
+
+    (rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint or f"{path}/_progress")
+     .trigger(availableNow=True).start().awaitTermination())
+    return totals(read_published(spark, f"{path}/totals", schema))

@@ -11,15 +11,7 @@ from ..operators.joins import dimension_join
 from ..operators.windows import latest
 from ..session import table_path
 from ..sources.tables import Tables, table_location
-from .changing_groups import run_available, table_stream
-
-
-def pins_per_day(requests: DataFrame) -> DataFrame:
-    """Distinct PINs of each number and day; a repeated row is one PIN, however late it comes."""
-    pins = requests.where((F.col("kind") == "PIN") & F.col("created_at").isNotNull())
-    return (pins.select(clean_msisdn("msisdn").alias("msisdn"), "created_at").dropDuplicates(["msisdn", "created_at"])
-            .groupBy("msisdn", F.to_date("created_at").alias("day"))
-            .agg(F.count(F.lit(1)).alias("pins"), F.min("created_at").alias("first_pin_at")))
+from .counted_once import run_available, table_stream
 
 
 def with_owner(pins: DataFrame, snapshot: DataFrame, customers: DataFrame) -> DataFrame:
@@ -40,10 +32,13 @@ def with_owner(pins: DataFrame, snapshot: DataFrame, customers: DataFrame) -> Da
 
 
 def run_pin_queue(t: Tables, feed: str, out_path: str, max_files: int | None = None) -> DataFrame:
-    """Add the PINs newly available in the feed and return the whole queue."""
-    pins = pins_per_day(table_stream(t.spark, feed, "port_requests", max_files))
-    return run_available(pins, ["msisdn", "day"], out_path,
-                         finish=lambda batch: with_owner(batch, t.subscriber_snapshot, t.customers))
+    """Add the PINs newly available in the feed and return the whole queue; a repeated row is one PIN, however late it comes."""
+    requests = table_stream(t.spark, feed, "port_requests", max_files)
+    rows = requests.where((F.col("kind") == "PIN") & F.col("created_at").isNotNull()).select(
+        clean_msisdn("msisdn").alias("msisdn"), F.to_date("created_at").alias("day"), F.lit(1).cast("long").alias("pins"),
+        "created_at", F.col("created_at").alias("first_pin_at"))
+    pins = run_available(rows, ["msisdn", "created_at"], ["msisdn", "day"], {"pins": F.sum, "first_pin_at": F.min}, out_path)
+    return with_owner(pins, t.subscriber_snapshot, t.customers)
 
 
 def pin_retention_queue_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -1,8 +1,7 @@
 """Incremental daily top-up totals from the top-up feed read as a stream.
 
-Double loads are removed by a streaming ``dropDuplicates`` on topup_id, whose
-state lives in the stream's progress, and a streaming aggregate keeps count and
-amount per (day, channel).  Late rows land in their own day.
+A top-up counts once, however often and late it is loaded again, and in the day
+on which it was made.
 """
 
 from __future__ import annotations
@@ -12,21 +11,15 @@ from pyspark.sql import functions as F
 
 from ..session import table_path
 from ..sources.tables import Tables, table_location
-from .changing_groups import run_available, table_stream
-
-
-def daily_totals_stream(stream: DataFrame) -> DataFrame:
-    """Distinct top-ups counted and summed per (day, channel)."""
-    return (stream.dropDuplicates(["topup_id"])
-            .groupBy(F.to_date("topup_at").alias("day"), "channel")
-            .agg(F.count(F.lit(1)).alias("topups"), F.sum("amount").cast("decimal(18,2)").alias("amount")))
+from .counted_once import run_available, table_stream
 
 
 def run_daily_totals(spark: SparkSession, feed: str, out_path: str, checkpoint: str | None = None,
                      max_files: int | None = None) -> DataFrame:
     """Process everything newly available in the feed and return the totals; ``max_files`` caps the files per micro-batch."""
-    totals = daily_totals_stream(table_stream(spark, feed, "topups", max_files))
-    return run_available(totals, ["day", "channel"], out_path, checkpoint)
+    rows = table_stream(spark, feed, "topups", max_files).select(
+        "topup_id", F.to_date("topup_at").alias("day"), "channel", F.lit(1).cast("long").alias("topups"), "amount")
+    return run_available(rows, ["topup_id"], ["day", "channel"], {"topups": F.sum, "amount": F.sum}, out_path, checkpoint)
 
 
 def topup_stream_daily_totals_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

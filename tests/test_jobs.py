@@ -18,11 +18,11 @@ from sublife.ml.encoding import fit_target_encoding
 from sublife.ml.models import score, train_forest
 from sublife.ml.sampling import holdout_split, oversample_minority
 from sublife.plans import churn_tables, ingest, topup_models, topups
-from sublife.sources.published import read_published
+from sublife.sources.published import published, read_published
 from sublife.sources.schemas import SCHEMAS
 from sublife.sources.sinks import append_table, refresh_table
 from sublife.sources.tables import SchemaMismatch, Tables, read_table
-from sublife.streaming import topup_totals
+from sublife.streaming import counted_once, topup_totals
 
 
 def test_holdout_split_share_and_stability(spark):
@@ -229,6 +229,20 @@ def test_stream_resumes_after_new_files(spark, tmp_path):
     assert got == want
 
 
+def test_old_rows_of_the_feed_count_once_without_stream_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(counted_once, "BATCHES_APART", 2)
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "totals")
+    first = {"topup_id": 1, "subscriber_id": 1, "channel": "APP", "topup_at": "2023-01-05T10:00:00", "amount": 5}
+    for i in range(6):
+        rows = [first, {**first, "topup_id": 10 + i, "topup_at": f"2024-01-0{i + 1}T00:00:00"}]
+        make(spark, "topups", rows).coalesce(1).write.mode("append").parquet(feed)
+        got = topup_totals.run_daily_totals(spark, feed, out)
+    assert {(str(r["day"]), r["topups"], int(r["amount"])) for r in got.collect()} == {
+        ("2023-01-05", 1, 5), *((f"2024-01-0{i}", 1, 5) for i in range(1, 7))}
+    assert not (tmp_path / "totals" / "_progress" / "state").exists()
+    assert len(published(f"{out}/totals")) <= 4
+
+
 def test_prepaid_churn_table_grain(spark):
     root = sf_root("sf0.01")
     t = Tables(spark, root)

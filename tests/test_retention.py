@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from fixtures import make
 from helpers import assert_same, sf_root
 from sublife.plans import retention
 from sublife.sources.tables import Tables
-from sublife.streaming import pin_queue
-from sublife.streaming.changing_groups import run_available, table_stream
+from sublife.streaming import counted_once, pin_queue
 
 
 def test_risk_list_is_ranked_and_repeatable(spark, tmp_path):
@@ -38,22 +38,20 @@ def test_pin_queue_goes_on_after_a_restart(spark, tmp_path):
     assert assert_same(pin_queue.run_pin_queue(t, feed, out, max_files=1), pin_queue.PIN_RETENTION_QUEUE_SQL, root) > 0
 
 
-def test_a_batch_that_dies_is_written_again(spark, tmp_path):
-    # Made-up requests: the batch fails once before its rows are written.
-    feed, out = str(tmp_path / "feed"), str(tmp_path / "groups")
-    make(spark, "port_requests", [{"msisdn": "3001", "kind": "PIN", "created_at": "2024-01-02T03:04:05"}]).write.parquet(feed)
-    tries = []
+def test_a_batch_that_dies_is_written_again(spark, tmp_path, monkeypatch):
+    # Made-up requests: the batch fails once after its keys are stored, before its totals are.
+    t, feed, out = Tables(spark, sf_root("odd")), str(tmp_path / "feed"), str(tmp_path / "groups")
+    number = t.subscriber_snapshot.where("period = 202312 AND movement = 'PERMANECE'").first()["msisdn"]
+    make(spark, "port_requests", [{"msisdn": number, "kind": "PIN", "created_at": "2024-01-02T03:04:05"}]).write.parquet(feed)
+    publish, tries = counted_once.publish, []
 
-    def fail_once(batch):
-        tries.append(1)
+    def fail_once(*args):
+        tries.append(args)
         if len(tries) == 1:
             raise OSError("lost")
-        return batch
-
-    for _ in range(2):
-        try:
-            rows = run_available(pin_queue.pins_per_day(table_stream(spark, feed, "port_requests")), ["msisdn", "day"], out,
-                                 finish=fail_once).collect()
-        except Exception as error:
-            assert "lost" in str(error)
-    assert [(r["msisdn"], r["pins"]) for r in rows] == [("3001", 1)]
+        publish(*args)
+
+    monkeypatch.setattr(counted_once, "publish", fail_once)
+    with pytest.raises(Exception, match="lost"):
+        pin_queue.run_pin_queue(t, feed, out)
+    assert [(r["msisdn"], r["pins"]) for r in pin_queue.run_pin_queue(t, feed, out).collect()] == [(number, 1)]
