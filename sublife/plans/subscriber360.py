@@ -20,6 +20,7 @@ from ..operators.windows import latest
 from ..session import table_path
 from ..sources.sinks import refresh_table
 from ..sources.tables import Tables, own_name
+from .profiles import prepaid_commercial_profile
 from .reports import unique_topups
 
 DEFAULT_AS_OF = dt.date(2024, 1, 20)
@@ -73,7 +74,11 @@ def subscriber_360(t: Tables, as_of, seed: int = 13) -> DataFrame:
         {"prediction": "first_quality", "probability": "first_quality_probability"})
     last_q = latest(scores, "subscriber_id", ["score_date", "prediction", "probability", "seller_key"],
                     ["prediction"]).withColumnRenamed("prediction", "latest_quality")
-    j = assemble(base, [data_last, voice_last, spend, channel, bundles30, live_bundle, first_q, last_q],
+    device = latest(t.line_records.where((F.col("kind") == "EQUIPO") & (F.col("period") <= m) & F.col("value").isNotNull()),
+                    "subscriber_id", ["period", "value"], ["value"]).select("subscriber_id", F.upper("value").alias("device"))
+    # Who sold the line, where it came from, and what it usually buys.
+    trade = prepaid_commercial_profile(t.subscriber_snapshot, t.sellers, t.bundles, t.topups, as_of)
+    j = assemble(base, [data_last, voice_last, spend, channel, bundles30, live_bundle, first_q, last_q, device, trade],
                  "subscriber_id")
     j = dimension_join(j, t.customers.select("customer_key", "city", "department"), "customer_key", "left")
     last_seen = F.greatest("_last_data", "_last_voice")
@@ -91,7 +96,8 @@ def subscriber_360(t: Tables, as_of, seed: int = 13) -> DataFrame:
         F.coalesce("topup_sum_90d", zero).alias("topup_sum_90d"), "last_topup_at", "topup_channel",
         F.coalesce("bundles_30d", F.lit(0)).cast("long").alias("bundles_30d"),
         F.coalesce("bundle_sum_30d", zero).alias("bundle_sum_30d"), "live_bundle", "live_bundle_expires_at",
-        "first_quality", "first_quality_probability", "latest_quality",
+        "first_quality", "first_quality_probability", "latest_quality", "device",
+        *(c for c in trade.columns if c != "subscriber_id"),
         F.when(unit_hash(["subscriber_id"], seed) < CONTROL_SHARE, "CONTROL").otherwise("TRATAMIENTO")
         .alias("treatment_group"),
         F.lit(as_of).cast("date").alias("as_of"))
