@@ -1,7 +1,7 @@
 """Daily series of the active base, kept up to date from stored daily results.
 
-The lines with traffic on a day are stored once per day.  A run compares a
-fingerprint of each day in the traffic tables with that of the last run, so it
+Each run stores the lines with traffic on the days that it read.  The next run
+compares a fingerprint of every day in the traffic tables with the one stored, so it
 reads in full only days that are new or were corrected by late rows, and renews
 only the part of the series that they touch.
 """
@@ -9,18 +9,22 @@ only the part of the series that they touch.
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.calendar import date_lit, shift_day
 from ..session import table_path
-from ..sources.published import publish, publish_each, read_published
+from ..sources.published import new_version, publish, read_published
 from ..sources.tables import Tables
 
 SPANS = (1, 7, 30)
 LONGEST = max(SPANS)
 DAY_SCHEMA = "day date, service string, subscriber_id long, active boolean, bytes long"
+#: Every day's fingerprint, and the run that stored its lines.
+MARK_SCHEMA = "day date, mark string, run string"
 SERIES_SCHEMA = "day date, service string, active_1 long, active_7 long, active_30 long, bytes long"
 
 
@@ -67,19 +71,24 @@ def active_series(lines: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
 def update_active_base(data: DataFrame, voice: DataFrame, path: str) -> DataFrame:
     """Bring the series stored under ``path`` up to date with the traffic tables and return it."""
     spark = data.sparkSession
-    marks = fingerprints(data, voice)
-    known = read_published(spark, f"{path}/marks", "day date, mark string")
-    both = marks.join(known.withColumnRenamed("mark", "known"), "day", "full")
+    known = read_published(spark, f"{path}/marks", MARK_SCHEMA).withColumnRenamed("mark", "known")
     # The calendar bounds this list, not the traffic.
-    changed = sorted(r["day"] for r in both.where(~F.equal_null("mark", "known")).select("day").collect())
+    marks = fingerprints(data, voice).join(known, "day", "full").select("day", "mark", "known", "run").collect()
+    changed = sorted(r["day"] for r in marks if r["mark"] != r["known"])
     if changed:
-        publish_each(lines_of_days(data, voice, changed), f"{path}/days", F.col("day").cast("string"), [str(d) for d in changed])
+        run = new_version()
+        publish(lines_of_days(data, voice, changed), f"{path}/days", run)
+        marks = [(r["day"], r["mark"], run if r["mark"] != r["known"] else r["run"]) for r in marks if r["mark"]]
         first, last = changed[0], shift_day(changed[-1], LONGEST - 1)
-        days = [str(shift_day(first, i)) for i in range(1 - LONGEST, (last - first).days + 1)]
-        new = active_series(read_published(spark, f"{path}/days", DAY_SCHEMA, days), first, last)
+        runs = defaultdict(list)
+        for day, _, written in marks:
+            if shift_day(first, 1 - LONGEST) <= day <= last:
+                runs[written].append(date_lit(day))
+        lines = reduce(DataFrame.union, (read_published(spark, f"{path}/days", DAY_SCHEMA, [written]).where(F.col("day").isin(days))
+                                         for written, days in runs.items()), spark.createDataFrame([], DAY_SCHEMA))
         old = read_published(spark, f"{path}/series", SERIES_SCHEMA).where(~F.col("day").between(date_lit(first), date_lit(last)))
-        publish(old.unionByName(new).coalesce(1), f"{path}/series")
-        publish(marks.coalesce(1), f"{path}/marks")
+        publish(old.unionByName(active_series(lines, first, last)).coalesce(1), f"{path}/series")
+        publish(spark.createDataFrame(marks, MARK_SCHEMA).coalesce(1), f"{path}/marks")
     series = read_published(spark, f"{path}/series", SERIES_SCHEMA)
     # Days without traffic have rows too, from the first active day to the last one.
     span = series.where("active_1 > 0").agg(F.min("day").alias("low"), F.max("day").alias("high"), F.collect_set("service").alias("services"))

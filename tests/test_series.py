@@ -13,6 +13,7 @@ from fixtures import make
 from helpers import sf_root
 from sublife.operators.joins import interval_sums
 from sublife.plans import activity, movements, profiles, topup_models
+from sublife.sources.published import published
 from sublife.sources.tables import Tables
 
 START = dt.date(2024, 1, 1)
@@ -64,8 +65,9 @@ def test_unchanged_days_are_not_written_again(spark, tmp_path):
     activity.update_active_base(make(spark, "data_daily", rows), voice, str(path))
     rows += traffic(random.Random(3), START + dt.timedelta(days=2))
     activity.update_active_base(make(spark, "data_daily", rows), voice, str(path))
-    versions = {d.name: len(list(d.iterdir())) for d in (path / "days").iterdir() if not d.name.startswith("_")}
-    assert versions == {str(START + dt.timedelta(days=i)): 1 for i in range(3)}
+    written = [{r.day for r in spark.read.parquet(folder).select("day").distinct().collect()}
+               for _, folder in sorted(published(str(path / "days")).items())]
+    assert written == [{START, START + dt.timedelta(days=1)}, {START + dt.timedelta(days=2)}]
 
 
 def test_interval_sums_with_one_busy_line(spark):
