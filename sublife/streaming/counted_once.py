@@ -59,7 +59,7 @@ def run_available(rows: DataFrame, key: Sequence[str], groups: Sequence[str], me
         new = batch.dropDuplicates([*key, "day"])
         if files_at(path)[0].exists(files_at(path)[1](f"{path}/counted")):
             months = [r["month"] for r in batch.select(month_key("day").alias("month")).distinct().collect()]
-            stored = StructType(list(rows.schema)).add("batch", "long").add("month", "int")
+            stored = StructType(list(rows.schema)).add("batch", "long").add("month", "integer")
             counted = spark.read.schema(stored).parquet(f"{path}/counted")
             counted = counted.where((F.col("batch") < number) & F.col("month").isin(months)).select(*key, "day")
             new = new.join(counted, [*key, "day"], "left_anti")
