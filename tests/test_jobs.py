@@ -65,6 +65,19 @@ def test_oversampling_balances_and_interpolates(spark):
     assert key(out) == key(again)
 
 
+def test_few_minority_rows_are_copied_in_pieces(spark):
+    rows = [(i, dt.date(2024, 1, 1), i % 7, int(i < 2)) for i in range(9000)]
+    df = spark.createDataFrame(rows, "subscriber_id long, score_date date, a int, label int")
+    out = oversample_minority(df, ["a"])
+    made = out.where("synthetic = 1").agg(F.count("*"), F.min("a"), F.max("a"), F.countDistinct("a")).first()
+    assert made[0] == 8996 and 0 <= made[1] < 0.01 and 0.99 < made[2] <= 1 and made[3] > 8000
+    lone = oversample_minority(df.where("subscriber_id > 0"), ["a"]).where("synthetic = 1")
+    assert {r.a for r in lone.collect()} == {1.0} and lone.count() == 8997
+    even = oversample_minority(df.where("subscriber_id < 4"), ["a"])
+    assert even.dtypes == out.dtypes
+    assert even.where("synthetic = 1").isEmpty()
+
+
 def test_forest_beats_always_zero_on_planted_signal(spark):
     # Made-up training rows: the label is 1 exactly when x1 + noise is large.
     rng = np.random.default_rng(3)
