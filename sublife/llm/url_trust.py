@@ -4,6 +4,9 @@ Rules decide the URLs they fit.  For the others, trust flows from hosts with
 allowed pages along links, and distrust flows from hosts with blocked pages
 against them, to those who link there; both are personalised PageRanks.  A host
 with clearly more distrust than trust is blocked.
+
+One host may hold a large share of all pages or links.  Joins deal the rows of such
+hosts out over many tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +23,8 @@ ROUNDS = 12
 STORED_EVERY = 4
 #: A host is blocked if its distrust exceeds its trust by this factor.
 DISTRUST_FACTOR = 1.0
+#: A key with more than one in so many rows is split, so at most so many keys are.
+SPLIT_SHARE = 1000
 _LINK = r"""(?i)href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 _FORM = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -45,21 +50,42 @@ def host_links(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("links")))
 
 
+def busy_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys of ``counts`` (keys, rows) with more than one in ``SPLIT_SHARE`` of all rows, and in how many parts to split each."""
+    total = counts.agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    busy = counts.where(F.col("rows") * SPLIT_SHARE > total)
+    return stored(busy.select(*keys, F.ceil(F.col("rows") * SPLIT_SHARE / total).alias("parts")), "busy-keys")
+
+
+def in_parts(rows: DataFrame, keys: list[str], busy: DataFrame, by: str) -> DataFrame:
+    """``rows`` with the ``part`` that each belongs to: by the hash of ``by`` for busy keys, else 0."""
+    parts = F.coalesce(F.col("parts"), F.lit(1))
+    return rows.join(F.broadcast(busy), keys, "left").withColumn("part", F.pmod(F.xxhash64(by), parts)).drop("parts")
+
+
+def for_parts(rows: DataFrame, keys: list[str], busy: DataFrame) -> DataFrame:
+    """``rows``, unique by ``keys``, once for each ``part`` of their key."""
+    parts = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("parts"), F.lit(1)) - 1)
+    return rows.join(F.broadcast(busy), keys, "left").withColumn("part", F.explode(parts)).drop("parts")
+
+
 def host_scores(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """(host, trust, distrust) from ``links`` and the ``seeds`` (host, trusted, distrusted)."""
     # Distrust runs on the reversed links, in the same join as trust.
-    steps = links.select("source", "target", "links", F.lit("trust").alias("kind")).union(
-        links.select("target", "source", "links", F.lit("distrust")))
-    out = steps.groupBy("source", "kind").agg(F.sum("links").alias("total"))
-    steps = stored(steps.join(out, ["source", "kind"])
-                   .select("source", "kind", "target", (F.col("links") / F.col("total")).alias("share")), "host-links")
+    keys = ["source", "kind"]
+    steps = stored(links.select("source", "target", "links", F.lit("trust").alias("kind")).union(
+        links.select("target", "source", "links", F.lit("distrust"))), "host-links")
+    out = stored(steps.groupBy(keys).agg(F.sum("links").alias("total"), F.count("*").alias("rows")), "host-totals")
+    busy = busy_keys(out, keys)
+    steps = stored(in_parts(steps, keys, busy, "target").join(for_parts(out, keys, busy), [*keys, "part"])
+                   .select(*keys, "part", "target", (F.col("links") / F.col("total")).alias("share")), "host-steps")
     kinds = F.explode(F.expr("filter(array(if(trusted, 'trust', null), if(distrusted, 'distrust', null)), x -> x is not null)"))
     start = seeds.select(F.col("host").alias("source"), kinds.alias("kind"))
     counts = start.groupBy("kind").agg(F.count("*").alias("n"))
     start = stored(start.join(counts, "kind").select("source", "kind", (1 / F.col("n")).alias("seed")), "host-seeds")
     now = start.withColumnRenamed("seed", "value")
     for k in range(1, ROUNDS + 1):
-        moved = now.join(steps, ["source", "kind"]).select(
+        moved = for_parts(now, keys, busy).join(steps, [*keys, "part"]).select(
             F.col("target").alias("source"), "kind", (DAMPING * F.col("value") * F.col("share")).alias("value"))
         fresh = start.select("source", "kind", ((1 - DAMPING) * F.col("seed")).alias("value"))
         now = moved.union(fresh).groupBy("source", "kind").agg(F.sum("value").alias("value"))
@@ -80,24 +106,33 @@ def matching_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
             .groupBy("host").agg(F.collect_set("r").alias("rules")))
 
 
-def judged(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def judged(pages: DataFrame, rules: DataFrame, more_links: DataFrame | None = None) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of ``pages`` (page_id, url, html).
 
     Of the ``rules`` (host, path, verdict) that fit a URL's host or a domain
     above it and the start of its path, the longest decides; of equally long
     ones that with the longer host.  ``rule`` is null where none fits.  A null URL,
     or one without ``://``, has an empty host, which no link reaches: it is
-    allowed unless a rule says otherwise.  A null html has no links.
+    allowed unless a rule says otherwise.  A null html has no links.  Links that
+    the pages do not hold, say from a crawl's link graph, can be given as
+    ``more_links`` (source, target, links) between different hosts.
     """
     placed = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
-    known = matching_rules(placed.select("host").distinct(), rules)
+    hosts = stored(placed.groupBy("host").agg(F.count("*").alias("rows")), "hosts")
+    busy = busy_keys(hosts, ["host"])
+    placed = in_parts(placed, ["host"], busy, "page_id")
+    known = for_parts(matching_rules(hosts, rules), ["host"], busy)
     fits = F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"]))
-    ruled = (placed.join(known, "host", "left").withColumn("best", F.array_max(fits))
-             .select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("ruled")))
+    ruled = stored(placed.join(known, ["host", "part"], "left").withColumn("best", F.array_max(fits))
+                   .select("page_id", "host", "part", "path", F.col("best.rule").alias("rule"), F.col("best.verdict").alias("ruled")),
+                   "ruled-pages")
     seeds = (ruled.where("ruled is not null").groupBy("host")
              .agg(F.bool_or(F.col("ruled") == "allow").alias("trusted"), F.bool_or(F.col("ruled") == "block").alias("distrusted")))
-    scores = host_scores(host_links(pages), seeds)
+    links = host_links(pages)
+    if more_links is not None:
+        links = links.union(more_links.select(links.columns)).groupBy("source", "target").agg(F.sum("links").alias("links"))
+    scores = host_scores(links, seeds)
     blocked = scores.select("host", (F.col("distrust") > DISTRUST_FACTOR * F.col("trust")).alias("doubtful"))
-    return ruled.join(blocked, "host", "left").select(
+    return ruled.join(for_parts(blocked, ["host"], busy), ["host", "part"], "left").select(
         "page_id", "host", "path", "rule",
         F.coalesce("ruled", F.when(F.col("doubtful"), "block").otherwise("allow")).alias("verdict"))
