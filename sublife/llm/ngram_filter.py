@@ -4,8 +4,8 @@ Counts are quantised on a logarithmic scale.  An n-gram with level q is in the
 filter as (n-gram, 1) to (n-gram, q); a reader probes rising levels until one is
 missing.  One filter holds all words, another all word pairs.  Every shard is as
 large as its entries need, so the rate of false positives does not grow with the
-input.  The pairs' filter goes to the workers in blocks of bounded size, one pass
-over the texts for each.
+input.  Both filters go to the workers in blocks of bounded size, one pass over the
+texts for each; a vocabulary of up to about 60 million words fits one block.
 """
 
 from __future__ import annotations
@@ -55,6 +55,10 @@ class CountFilter:
         self.begins = np.cumsum(self.sizes) - self.sizes
         self.bits = np.frombuffer(b"".join(shards), np.uint8)
 
+    def is_last(self) -> bool:
+        """Whether no shards come after those held here."""
+        return int(self.first) + len(self.sizes) == 1 << 64 - int(self.shift)
+
     def covers(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key's shard is among those held here."""
         return (keys >> self.shift) - self.first < np.uint64(len(self.sizes))
@@ -91,6 +95,32 @@ def _tokens(batches, columns: list[str]):
         yield [part.column(c).to_numpy(zero_copy_only=False) for c in columns], tokens, starts + np.arange(len(starts))
 
 
+def _word_levels(singles: CountFilter, words: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """``levels`` with those of the words that ``singles`` covers filled in."""
+    here = np.flatnonzero(singles.covers(words))
+    levels = levels.astype(np.int64)
+    levels[here] = singles.level(words[here])
+    return levels
+
+
+def _add_levels(singles):
+    """Notes each token's level, one byte each, where its word is in this block of the words' filter."""
+    def add(batches):
+        for part in batches:
+            for (found,), tokens, starts in _tokens([part], ["levels"]):
+                words, at, which = np.unique(tokens, return_index=True, return_inverse=True)
+                levels = _word_levels(singles.value, words, _noted(found, len(tokens))[at]).astype(np.uint8)[which]
+                noted = pa.Array.from_buffers(pa.binary(), len(found), [
+                    None, pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(levels)])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text"), noted], ["doc_id", "text", "levels"])
+    return add
+
+
+def _noted(found: np.ndarray, size: int) -> np.ndarray:
+    """The levels noted so far for all tokens of a batch; none are noted before the first block."""
+    return np.frombuffer(b"".join(found), np.uint8) if any(found) else np.zeros(size, np.uint8)
+
+
 def _count_words(batches):
     for (train,), tokens, starts in _tokens(batches, ["train"]):
         taught = np.repeat(train, np.diff(starts))
@@ -199,8 +229,8 @@ def scored(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     their own share.  ``base_score`` uses exact counts with one added to each.
     Also returns n_tokens, n_known (tokens seen in training) and train_tokens.
     Every row is scored on its own, also where a doc_id repeats or is null; a null
-    ``train`` counts as false.  Workers hold at most ``block_bytes`` of the pairs'
-    filter at once; the scores do not depend on it.
+    ``train`` counts as false.  Workers hold at most ``block_bytes`` of each filter at
+    once, or one shard; the scores do not depend on it.
     """
     docs = texts(docs, F.coalesce("train", F.lit(False)).alias("train"))
     if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
@@ -226,12 +256,18 @@ def _scored(docs: DataFrame, block_bytes: int) -> DataFrame:
 
     shift = _shift(distinct)
     dealt = counts.where("trained > 0").select("word", "trained").mapInArrow(_deal_words(shift), DEALT)
-    model = spark.sparkContext.broadcast((*build_filters(dealt, shift), tokens, distinct))
+    read = docs.select("doc_id", "text", F.lit(b"").alias("levels"))
+    for singles in build_filters(dealt, shift, block_bytes):
+        if not singles.is_last():
+            block = spark.sparkContext.broadcast(singles)
+            read = stored(read.mapInArrow(_add_levels(block), read.schema), "word-levels")
+            block.destroy()
+    model = spark.sparkContext.broadcast((singles, tokens, distinct))
     shift = _shift(tokens)
     parts = []
     for block in build_filters(docs.mapInArrow(_count_pairs(shift), DEALT), shift, block_bytes):
         pairs = spark.sparkContext.broadcast(block)
-        parts.append(stored(docs.mapInArrow(_score(model, pairs, None if parts else table), SCORES), "scores"))
+        parts.append(stored(read.mapInArrow(_score(model, pairs, None if parts else table), SCORES), "scores"))
         pairs.destroy()
     own = parts[0] if len(parts) == 1 else reduce(DataFrame.union, parts).groupBy("doc_id").agg(
         *(F.sum(c).alias(c) for c in parts[0].columns[1:]))
@@ -266,9 +302,9 @@ def _score(model, block, table):
     """Sums over the tokens whose pairs are in ``block``; with ``table``, also those that need no pairs."""
     def score(batches):
         singles, total, distinct = model.value
-        for (ids,), tokens, starts in _tokens(batches, ["doc_id"]):
-            words, which = np.unique(tokens, return_inverse=True)
-            count = count_at(singles.level(words))
+        for (ids, noted), tokens, starts in _tokens(batches, ["doc_id", "levels"]):
+            words, at, which = np.unique(tokens, return_index=True, return_inverse=True)
+            count = count_at(_word_levels(singles, words, _noted(noted, len(tokens))[at]))
             before = np.roll(which, 1)
             before[starts[:-1]] = np.searchsorted(words, END)
             pairs = _pairs(tokens, starts)
