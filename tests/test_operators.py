@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import sf_root
 from sublife.functions.calendar import add_periods, days_between, month_key, period_end, shift_period_col
 from sublife.functions.numeric import (argmax_label, balance_band, band, bround_pct, remaining_band,
                                        safe_pct)
@@ -19,6 +20,7 @@ from sublife.operators.joins import asof_forward, day_bucket_join, exclude, inte
 from sublife.operators.rows import (classify, dedupe, fill_missing, members, normalize_id, recode,
                                     recode_top, sample_rows, stack)
 from sublife.operators.windows import assign_batches, latest, nth, ordinal
+from sublife.sources.tables import columns, preview, query, read_table
 
 
 def test_period_arithmetic_crosses_year_end():
@@ -247,3 +249,13 @@ def test_asof_forward_matches_brute_force(spark):
     assert got == {(1, 5): "a", (1, 10): None, (2, 1): None, (3, 1): None}
     later = asof_forward(spark.createDataFrame([(1, 6)], "k int, t int"), events, "k", "t", "et", ["id"], ["v"])
     assert later.first()["v"] == "c"
+
+
+def test_sql_over_the_tables(spark):
+    root = sf_root("sf0.001")
+    found = query(spark, "SELECT period, count(*) AS n FROM subscriber_snapshot WHERE service = :service GROUP BY period",
+                  root, ["subscriber_snapshot"], service="Postpaid")
+    want = read_table(spark, root, "subscriber_snapshot").where("service = 'Postpaid'")
+    assert {r.period: r.n for r in found.collect()} == {r.period: r["count"] for r in want.groupBy("period").count().collect()}
+    assert preview(spark, root, "sellers", 3).count() == 3
+    assert [c for c, _ in columns(spark, root, "sellers")] == read_table(spark, root, "sellers").columns
