@@ -39,3 +39,29 @@ def test_leaderboard_ranks_every_model(spark):
     scores = [r["auc_mean"] for r in rows]
     assert len({r["model"] for r in rows}) == len(rows) >= 5
     assert scores == sorted(scores, reverse=True) and all(0 <= s <= 1 for s in scores)
+
+
+def test_churn_blocks_read_the_stored_base(spark):
+    table = churn_tables.prepaid_churn_table(Tables(spark, sf_root("sf0.01")), 202308)
+    files = table.inputFiles()
+    assert any("topups" in f for f in files) and not any("subscriber_snapshot" in f for f in files)
+
+
+@pytest.mark.parametrize("rows_a_task, parts", [(100_000, 1), (100, 6)])
+def test_models_are_fitted_on_parts_of_useful_size(spark, monkeypatch, rows_a_task, parts):
+    found = []
+
+    class CountsParts:
+        def copy(self):
+            return self
+
+        def fit(self, train):
+            found.append((train.rdd.getNumPartitions(), sorted(r["count"] for r in train.groupBy("label").count().collect())))
+
+    monkeypatch.setattr(churn_tables, "ROWS_A_TASK", rows_a_task, raising=False)
+    monkeypatch.setattr(churn_tables, "candidate_models", lambda label, seed: {"counts": CountsParts()})
+    monkeypatch.setattr(churn_tables, "auc", lambda model, test, label: test.count() / 600)
+    table = spark.range(600).selectExpr("id AS subscriber_id", "202308 AS period", "sqrt(id) AS a", "int(id % 20 = 0) AS label")
+    board = churn_tables.compare_models(table, ["a"], folds=2).first()
+    assert board["folds"] == 2 and abs(board["auc_mean"] - 0.5) < 1e-9
+    assert [n for n, _ in found] == [parts] * 2 and all(few == many for _, (few, many) in found)
